@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from tabwright._shipping import ship_by_value
 
 
 @pandas_udf("string")
@@ -35,3 +36,6 @@ def web_host(c: Column) -> Column:
     s = F.regexp_replace(s, r"^https?://", "")
     s = F.regexp_replace(s, r"/.*$", "")
     return F.regexp_replace(s, r"^www\.", "")
+
+
+ship_by_value(__name__)
