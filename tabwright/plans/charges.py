@@ -138,3 +138,59 @@ def build_approx_quantiles(charges: DataFrame, accuracy: int = 10000) -> DataFra
 def approx_tuition_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of current tuition per academic year."""
     return build_approx_quantiles(read_table(spark, root, "charges"))
+
+
+# DuckDB statements of what the cost queries return, over tables registered by name.
+CURRENT_CHARGES_CTE = """
+cc AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY loaded_at DESC) AS rn
+    FROM charges) WHERE rn = 1)
+"""
+
+CHARGES_CURRENT_SQL = "WITH " + CURRENT_CHARGES_CTE + "SELECT * FROM cc"
+
+CHARGES_EXACT_DUPLICATES_SQL = f"""
+SELECT UNITID, loaded_at, count(*) AS copies FROM charges
+GROUP BY {", ".join(CHARGES_COLUMNS)} HAVING count(*) >= 2
+"""
+
+CHARGES_ORPHANS_SQL = """
+SELECT UNITID, count(*) AS rows, max(loaded_at) AS last_loaded_at FROM charges
+WHERE UNITID NOT IN (SELECT UNITID FROM institutions)
+GROUP BY UNITID
+"""
+
+CHARGES_ARRIVALS_PER_DAY_SQL = """
+WITH r AS (SELECT DISTINCT UNITID, loaded_at FROM charges),
+f AS (SELECT UNITID, min(loaded_at) AS first_at FROM r GROUP BY UNITID)
+SELECT CAST(r.loaded_at AS DATE) AS day, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE r.loaded_at > f.first_at) AS BIGINT) AS revisions
+FROM r JOIN f USING (UNITID) GROUP BY 1
+"""
+
+_CURRENT_TUITION_LONG_CTE = CURRENT_CHARGES_CTE + """,
+pts AS (
+  SELECT UNITID, 0 AS x, CHG2AY0 AS y FROM cc UNION ALL
+  SELECT UNITID, 1, CHG2AY1 FROM cc UNION ALL
+  SELECT UNITID, 2, CHG2AY2 FROM cc UNION ALL
+  SELECT UNITID, 3, CHG2AY3 FROM cc)
+"""
+
+TUITION_FORECAST_NEXT_YEAR_SQL = "WITH " + _CURRENT_TUITION_LONG_CTE + """
+SELECT UNITID, CAST(count(y) AS INTEGER) AS points, regr_slope(y, x) AS slope,
+       regr_intercept(y, x) AS intercept, regr_intercept(y, x) + 4 * regr_slope(y, x) AS forecast
+FROM pts WHERE y IS NOT NULL GROUP BY UNITID HAVING count(y) >= 2
+"""
+
+TUITION_YEAR_OVER_YEAR_SQL = "WITH " + CURRENT_CHARGES_CTE + """,
+s AS (
+  SELECT UNITID, '2021-22' AS from_year, '2022-23' AS to_year, CHG2AY0 AS a, CHG2AY1 AS b FROM cc
+  UNION ALL SELECT UNITID, '2022-23', '2023-24', CHG2AY1, CHG2AY2 FROM cc
+  UNION ALL SELECT UNITID, '2023-24', '2024-25', CHG2AY2, CHG2AY3 FROM cc)
+SELECT UNITID, from_year, to_year, a AS from_tuition, b AS to_tuition, b - a AS abs_change,
+       (b - a) / nullif(a, 0) * 100 AS pct_change
+FROM s
+"""
+
+CHARGES_TABLE_SQL = f"SELECT {', '.join(CHARGES_COLUMNS)} FROM charges"

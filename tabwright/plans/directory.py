@@ -58,21 +58,23 @@ def directory_change_history_query(spark: SparkSession, root: str) -> DataFrame:
     return build_change_history(read_table(spark, root, "institutions"))
 
 
-VALIDATION_RULES = {
-    "state_code": ~F.col("STABBR").rlike("^[A-Z]{2}$"),
-    "latitude_range": (F.col("LATITUDE") < -90) | (F.col("LATITUDE") > 90),
-    "longitude_range": (F.col("LONGITUD") < -180) | (F.col("LONGITUD") > 180),
-    "sector_mismatch": (F.col("SECTOR") != 0)
-    & (F.col("SECTOR") != (F.col("CONTROL") - 1) * 3 + F.col("ICLEVEL")),
-    "name_spacing": F.col("INSTNM").rlike(r"^\s|\s$|\s\s"),
-}
+def validation_rules() -> dict:
+    """Rule name -> condition that is true when a directory row fails the rule."""
+    return {
+        "state_code": ~F.col("STABBR").rlike("^[A-Z]{2}$"),
+        "latitude_range": (F.col("LATITUDE") < -90) | (F.col("LATITUDE") > 90),
+        "longitude_range": (F.col("LONGITUD") < -180) | (F.col("LONGITUD") > 180),
+        "sector_mismatch": (F.col("SECTOR") != 0)
+            & (F.col("SECTOR") != (F.col("CONTROL") - 1) * 3 + F.col("ICLEVEL")),
+        "name_spacing": F.col("INSTNM").rlike(r"^\s|\s$|\s\s"),
+    }
 
 
 def with_rule_failures(institutions: DataFrame) -> DataFrame:
     """Directory rows (one per UNITID, survey_year, loaded_at) with an array of failed rules."""
     rows = institutions.dropDuplicates(["UNITID", "survey_year", "loaded_at"])
     failed = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                for name, cond in VALIDATION_RULES.items()]),
+                                for name, cond in validation_rules().items()]),
                       lambda x: x.isNotNull())
     return rows.withColumn("failed_rules", failed)
 
@@ -164,3 +166,96 @@ def build_approx_distinct_names(institutions: DataFrame, rsd: float = 0.01) -> D
 def approx_distinct_names_per_state_query(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct institution names per state over all years."""
     return build_approx_distinct_names(read_table(spark, root, "institutions"))
+
+
+# DuckDB statements of what the directory queries return, over tables registered by name.
+_DIRECTORY_TYPES = ["bigint", "string", "string", "string", "string", "string", "bigint",
+                    "bigint", "bigint", "bigint", "bigint", "bigint", "double", "double",
+                    "bigint", "timestamp_ntz"]
+
+DIRECTORY_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) AS rows, count({c}) AS non_null FROM institutions"
+    for i, (c, t) in enumerate(zip(DIRECTORY_COLUMNS, _DIRECTORY_TYPES)))
+
+DIRECTORY_DISTINCT_STATES_SQL = "SELECT DISTINCT STABBR FROM institutions"
+
+DIRECTORY_CURRENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY survey_year DESC, loaded_at DESC) AS rn
+  FROM institutions) WHERE rn = 1
+"""
+
+CURRENT_DIRECTORY_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY loaded_at DESC) AS rn
+    FROM institutions WHERE survey_year = 2024) WHERE rn = 1)
+"""
+
+DIRECTORY_CHANGE_HISTORY_SQL = """
+WITH y AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT UNITID, survey_year, INSTNM, WEBADDR, STABBR,
+           row_number() OVER (PARTITION BY UNITID, survey_year ORDER BY loaded_at DESC) AS rn
+    FROM institutions) WHERE rn = 1),
+f AS (
+  SELECT *, CASE WHEN lag(survey_year) OVER w IS NULL THEN 1
+                 WHEN INSTNM IS NOT DISTINCT FROM lag(INSTNM) OVER w
+                  AND WEBADDR IS NOT DISTINCT FROM lag(WEBADDR) OVER w
+                  AND STABBR IS NOT DISTINCT FROM lag(STABBR) OVER w THEN 0 ELSE 1 END AS new_version
+  FROM y WINDOW w AS (PARTITION BY UNITID ORDER BY survey_year)),
+v AS (
+  SELECT *, CAST(sum(new_version) OVER (PARTITION BY UNITID ORDER BY survey_year
+                                         ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
+  FROM f)
+SELECT UNITID, version, min(survey_year) AS first_year, max(survey_year) AS last_year,
+       any_value(INSTNM) AS INSTNM, any_value(WEBADDR) AS WEBADDR, any_value(STABBR) AS STABBR
+FROM v GROUP BY UNITID, version
+"""
+
+DIRECTORY_VALIDATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (UNITID, survey_year, loaded_at) * FROM institutions)
+SELECT UNITID, survey_year, loaded_at, 'state_code' AS rule FROM r
+  WHERE NOT regexp_full_match(STABBR, '[A-Z]{2}')
+UNION ALL SELECT UNITID, survey_year, loaded_at, 'latitude_range' FROM r
+  WHERE LATITUDE < -90 OR LATITUDE > 90
+UNION ALL SELECT UNITID, survey_year, loaded_at, 'longitude_range' FROM r
+  WHERE LONGITUD < -180 OR LONGITUD > 180
+UNION ALL SELECT UNITID, survey_year, loaded_at, 'sector_mismatch' FROM r
+  WHERE SECTOR <> 0 AND SECTOR <> (CONTROL - 1) * 3 + ICLEVEL
+UNION ALL SELECT UNITID, survey_year, loaded_at, 'name_spacing' FROM r
+  WHERE regexp_matches(INSTNM, '^\\s|\\s$|\\s\\s')
+"""
+
+INSTITUTION_NAME_COLLISIONS_SQL = "WITH " + CURRENT_DIRECTORY_CTE + """
+SELECT INSTNM, count(DISTINCT UNITID) AS institutions, list_sort(list(DISTINCT STABBR)) AS states
+FROM cur GROUP BY INSTNM HAVING count(DISTINCT UNITID) >= 2
+"""
+
+INSTITUTION_NAME_DUPLICATES_SQL = "WITH " + CURRENT_DIRECTORY_CTE + """,
+k AS (
+  SELECT UNITID, upper(trim(STABBR)) AS state,
+         trim(regexp_replace(lower(nfc_normalize(INSTNM)), '\\s+', ' ', 'g')) AS name_key
+  FROM cur)
+SELECT state, name_key, list_sort(list(DISTINCT UNITID)) AS unitids,
+       CAST(count(DISTINCT UNITID) AS BIGINT) AS count
+FROM k GROUP BY state, name_key HAVING count(DISTINCT UNITID) >= 2
+"""
+
+WEB_HOST_SQL_EXPR = ("regexp_replace(regexp_replace(regexp_replace(lower(trim(WEBADDR)), "
+                     "'^https?://', ''), '/.*$', ''), '^www\\.', '')")
+
+WEB_DOMAIN_GROUPS_SQL = "WITH " + CURRENT_DIRECTORY_CTE + f""",
+h AS (SELECT UNITID, {WEB_HOST_SQL_EXPR} AS host FROM cur WHERE WEBADDR IS NOT NULL)
+SELECT host, count(DISTINCT UNITID) AS institutions FROM h WHERE host <> '' GROUP BY host
+"""
+
+DIRECTORY_TABLE_SQL = f"SELECT {', '.join(DIRECTORY_COLUMNS)} FROM institutions"
+
+DIRECTORY_YEAR_ROWS_SQL = """
+SELECT UNITID, survey_year, INSTNM, IALIAS, CITY, STABBR, WEBADDR, SECTOR, ICLEVEL, CONTROL,
+       HLOFFER, UGOFFER, OPENPUBL, LATITUDE, LONGITUD, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY UNITID, survey_year ORDER BY loaded_at DESC) AS rn
+  FROM institutions) WHERE rn = 1
+"""

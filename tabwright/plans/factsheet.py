@@ -202,3 +202,12 @@ def build_page_latest(pages: DataFrame) -> DataFrame:
 def fact_page_latest_query(spark: SparkSession, root: str) -> DataFrame:
     """One version per catalogue URL: the latest fetch."""
     return build_page_latest(read_table(spark, root, "fact_pages"))
+
+
+# DuckDB statement of the latest fetch per URL, over tables registered by name.
+FACT_PAGE_LATEST_SQL = """
+SELECT url, page_id, fetched_at, fetches FROM (
+  SELECT url, page_id, fetched_at, count(*) OVER (PARTITION BY url) AS fetches,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM fact_pages) WHERE rn = 1
+"""

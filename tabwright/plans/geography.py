@@ -82,3 +82,25 @@ def build_geo_clusters(institutions: DataFrame, k: int = 20, seed: int = 7) -> D
 def institution_geo_clusters_query(spark: SparkSession, root: str) -> DataFrame:
     """Regional clusters of current institutions, for peer analysis."""
     return build_geo_clusters(read_table(spark, root, "institutions"))
+
+
+# DuckDB statement of the exact nearest public peers (all pairs; fine for test sizes).
+NEAREST_PUBLIC_PEERS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY loaded_at DESC) AS rn
+    FROM institutions WHERE survey_year = 2024) WHERE rn = 1),
+p AS (SELECT UNITID, LATITUDE AS lat, LONGITUD AS lon FROM cur
+      WHERE CONTROL = 1 AND LATITUDE IS NOT NULL AND LONGITUD IS NOT NULL),
+d AS (
+  SELECT a.UNITID, b.UNITID AS peer_unitid,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat))
+             * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS distance_km
+  FROM p a JOIN p b ON a.UNITID <> b.UNITID),
+r AS (SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY distance_km, peer_unitid) AS peer_rank
+      FROM d)
+SELECT UNITID, CAST(peer_rank AS INTEGER) AS peer_rank, peer_unitid, distance_km
+FROM r WHERE peer_rank <= 5
+"""

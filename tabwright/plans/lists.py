@@ -48,3 +48,29 @@ def build_type_counts(samples: DataFrame) -> DataFrame:
 def list_type_counts_query(spark: SparkSession, root: str) -> DataFrame:
     """How often each element type occurs across all lists."""
     return build_type_counts(read_table(spark, root, "list_samples"))
+
+
+# DuckDB statements of what the list queries return, over tables registered by name.
+_ELEMENTS_CTE = """
+WITH s AS (SELECT sample_id, items FROM list_samples
+           WHERE items IS NOT NULL AND json_valid(items) AND json_type(items) = 'ARRAY'),
+e AS (SELECT sample_id, i, json_extract(items, '$[' || i || ']') AS el
+      FROM s, range(CAST(json_array_length(items) AS BIGINT)) t(i)),
+t AS (SELECT sample_id, i,
+             CASE json_type(el) WHEN 'BIGINT' THEN 'int' WHEN 'UBIGINT' THEN 'int'
+                  WHEN 'DOUBLE' THEN 'float' WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool'
+                  WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict' END AS type
+      FROM e)
+"""
+
+LIST_ELEMENT_TYPES_SQL = _ELEMENTS_CTE + """
+SELECT l.sample_id,
+       CASE WHEN l.items IS NULL OR NOT json_valid(l.items) OR json_type(l.items) <> 'ARRAY' THEN NULL
+            ELSE coalesce((SELECT list(type ORDER BY i) FROM t WHERE t.sample_id = l.sample_id),
+                          CAST([] AS VARCHAR[])) END AS types
+FROM list_samples l
+"""
+
+LIST_TYPE_COUNTS_SQL = _ELEMENTS_CTE + """
+SELECT type, count(*) AS elements, count(DISTINCT sample_id) AS lists FROM t GROUP BY type
+"""

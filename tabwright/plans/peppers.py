@@ -115,3 +115,64 @@ def build_origin_summary(peppers: DataFrame) -> DataFrame:
 def pepper_origin_summary_query(spark: SparkSession, root: str) -> DataFrame:
     """Peppers, products and the hottest pepper per origin."""
     return build_origin_summary(_peppers(spark, root))
+
+
+# DuckDB statements of what the pepper queries return, over tables registered by name.
+PEPPER_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pepper_id) AS INTEGER) AS position, *
+FROM (SELECT pepper_id, name, species, origin, min_shu, max_shu FROM peppers
+      ORDER BY pepper_id LIMIT 5)
+"""
+
+ORIGIN_COUNTS_SQL = """
+SELECT origin, count(*) AS count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, origin) AS INTEGER) AS rank
+FROM peppers WHERE origin IS NOT NULL GROUP BY origin
+"""
+
+HOTTEST_ENTRY_SQL = """
+SELECT pepper_id, name, species, origin, min_shu, max_shu FROM peppers
+WHERE max_shu IS NOT NULL ORDER BY max_shu DESC, pepper_id LIMIT 1
+"""
+
+HOTTEST_PEPPER_SQL = """
+SELECT pepper_id, name, species, origin, min_shu, max_shu FROM peppers
+WHERE species IS NOT NULL AND max_shu IS NOT NULL ORDER BY max_shu DESC, pepper_id LIMIT 1
+"""
+
+PEPPER_HEAT_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM peppers),
+b AS (SELECT min_shu AS bmin, max_shu AS bmax FROM p WHERE name = 'Jalapeño'
+      ORDER BY pepper_id LIMIT 1),
+m AS (SELECT p.*, (CAST(min_shu AS DOUBLE) + max_shu) / 2 AS midrange FROM p)
+SELECT pepper_id, name, midrange,
+       midrange / nullif((SELECT (CAST(bmin AS DOUBLE) + bmax) / 2 FROM b), 0) AS jalrp,
+       CAST(min_shu AS DOUBLE) / nullif((SELECT bmax FROM b), 0) AS jalrp_low,
+       CAST(max_shu AS DOUBLE) / nullif((SELECT bmin FROM b), 0) AS jalrp_high
+FROM m
+"""
+
+PEPPER_HEAT_BANDS_SQL = """
+WITH m AS (SELECT DISTINCT pepper_id, (CAST(min_shu AS DOUBLE) + max_shu) / 2 AS midrange
+           FROM peppers)
+SELECT pepper_id, midrange,
+       CASE WHEN midrange >= 350000 THEN 'Super-Hot' WHEN midrange >= 100000 THEN 'Extra-Hot'
+            WHEN midrange >= 30000 THEN 'Hot' WHEN midrange >= 2500 THEN 'Medium'
+            WHEN midrange >= 0 THEN 'Mild' END AS heat
+FROM m
+"""
+
+PEPPER_ORIGIN_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM peppers WHERE origin IS NOT NULL),
+hot AS (
+  SELECT origin, name, row_number() OVER (PARTITION BY origin ORDER BY max_shu DESC, pepper_id) AS rn
+  FROM p WHERE species IS NOT NULL AND max_shu IS NOT NULL)
+SELECT origin,
+       count(DISTINCT pepper_id) FILTER (WHERE species IS NOT NULL) AS peppers,
+       count(DISTINCT pepper_id) FILTER (WHERE species IS NULL) AS products,
+       max(max_shu) FILTER (WHERE species IS NOT NULL) AS max_shu,
+       (SELECT h.name FROM hot h WHERE h.origin = p.origin AND h.rn = 1) AS hottest_name
+FROM p GROUP BY origin
+"""
+
+PEPPERS_TABLE_SQL = f"SELECT {', '.join(PEPPER_COLUMNS)} FROM peppers"

@@ -56,3 +56,27 @@ def build_section_pets(roster: DataFrame) -> DataFrame:
 def roster_section_pets_query(spark: SparkSession, root: str) -> DataFrame:
     """Students, mean pets and no-pets share per course section."""
     return build_section_pets(_roster(spark, root))
+
+
+# DuckDB statements of what the roster queries return, over tables registered by name.
+_ROSTER_TYPES = ["bigint", "string", "bigint", "string", "timestamp_ntz"]
+
+ROSTER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) AS rows, count({c}) AS non_null FROM roster"
+    for i, (c, t) in enumerate(zip(ROSTER_COLUMNS, _ROSTER_TYPES)))
+
+ROSTER_NAME_MATCH_SQL = "SELECT * FROM roster WHERE first = 'Rowan'"
+
+ROSTER_MEAN_PETS_SQL = "SELECT avg(pets) AS mean_pets, count(pets) AS counted FROM roster"
+
+ROSTER_NO_PETS_FLAG_SQL = "SELECT *, coalesce(pets < 1, false) AS no_pets FROM roster"
+
+ROSTER_SECTION_PETS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM roster)
+SELECT section, count(DISTINCT student_id) AS students, avg(pets) AS mean_pets,
+       count(DISTINCT student_id) FILTER (WHERE pets < 1) / count(DISTINCT student_id) AS no_pets_share
+FROM r GROUP BY section
+"""
+
+ROSTER_TABLE_SQL = f"SELECT {', '.join(ROSTER_COLUMNS)} FROM roster"

@@ -88,3 +88,11 @@ def build_variable_catalog(varlist: DataFrame) -> DataFrame:
 def varlist_variable_catalog_query(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue of variable names across all dictionary workbooks."""
     return build_variable_catalog(varlist_sheet_ingest_query(spark, root))
+
+
+# DuckDB statement of the duplicate-file groups, over tables registered by name.
+WORKBOOK_DUPLICATE_FILES_SQL = """
+SELECT list(book_id ORDER BY book_id) AS book_ids, arg_min(file_name, book_id) AS file_name,
+       count(*) AS copies
+FROM workbooks GROUP BY content HAVING count(*) >= 2
+"""
