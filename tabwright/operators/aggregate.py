@@ -26,16 +26,36 @@ def _measure(df: DataFrame, name: str) -> Column:
     return c
 
 
+# Decimal places kept when money is summed exactly (cents plus sub-cent rates).
+MONEY_SCALE = 6
+
+
+def exact_mean(c: Column, scale: int = MONEY_SCALE) -> Column:
+    """Mean from an exact decimal sum: the same double on every engine and partitioning.
+
+    Floating-point sums depend on the order rows are added, so two engines
+    (or two runs with different partitions) can disagree in the last bit,
+    which matters when means of cent values land on rounding boundaries.
+    Summing as DECIMAL(38, scale) is exact; one division gives the result.
+    NaN counts as missing.
+    """
+    v = nan_to_null(c.cast("double")).cast(f"decimal(38,{scale})")
+    return F.sum(v).cast("double") / F.count(v)
+
+
 def column_mean(df: DataFrame, name: str, alias: str = "mean") -> DataFrame:
     """One row: the mean of a column over its non-missing values (null if none)."""
     return df.agg(F.avg(_measure(df, name)).alias(alias))
 
 
-def multi_column_mean(df: DataFrame, names: Sequence[str],
-                      label: str = "label", value: str = "mean") -> DataFrame:
-    """Mean of each listed column, as (label, value) rows in one pass."""
-    wide = df.agg(*[F.avg(_measure(df, n)).cast("double").alias(f"_m{i}")
-                    for i, n in enumerate(names)])
+def multi_column_mean(df: DataFrame, names: Sequence[str], label: str = "label",
+                      value: str = "mean", exact: bool = False) -> DataFrame:
+    """Mean of each listed column, as (label, value) rows in one pass.
+
+    ``exact`` uses the exact decimal sum (for money).
+    """
+    mean = (lambda n: exact_mean(col(n))) if exact else (lambda n: F.avg(_measure(df, n)))
+    wide = df.agg(*[mean(n).cast("double").alias(f"_m{i}") for i, n in enumerate(names)])
     pairs = F.array(*[F.struct(F.lit(n).alias(label), F.col(f"_m{i}").alias(value))
                       for i, n in enumerate(names)])
     return wide.select(F.inline(pairs))
@@ -54,11 +74,15 @@ def mean_or_zero(df: DataFrame, name: str, alias: str = "mean_or_zero") -> DataF
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str,
-               drop_null_keys: bool = True) -> DataFrame:
-    """Mean of ``value`` per key, as a named column; null keys are dropped by default."""
+               drop_null_keys: bool = True, exact: bool = False) -> DataFrame:
+    """Mean of ``value`` per key, as a named column; null keys are dropped by default.
+
+    ``exact`` uses the exact decimal sum (for money).
+    """
     if drop_null_keys:
         df = df.na.drop(subset=list(keys))
-    return df.groupBy(*[col(k) for k in keys]).agg(F.avg(_measure(df, value)).alias(alias))
+    mean = exact_mean(col(value)) if exact else F.avg(_measure(df, value))
+    return df.groupBy(*[col(k) for k in keys]).agg(mean.alias(alias))
 
 
 def value_counts(df: DataFrame, name: str, count: str = "count",

@@ -29,14 +29,14 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str],
 
 
 def diff_from_group_mean(df: DataFrame, group: str, value: str,
-                         mean_name: str, diff_name: str) -> DataFrame:
+                         mean_name: str, diff_name: str, exact: bool = False) -> DataFrame:
     """Attach each row's group mean (over all rows) and the row's difference from it.
 
     The mean table has one row per group value; adaptive execution
     broadcasts it when its measured size is small and falls back to a
     shuffle join otherwise.
     """
-    means = group_mean(df, [group], value, mean_name)
+    means = group_mean(df, [group], value, mean_name, exact=exact)
     return (df.join(means, [group], "left")
             .withColumn(diff_name, col(value) - F.col(mean_name)))
 

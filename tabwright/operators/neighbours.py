@@ -39,8 +39,10 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
     the globe.  Each round is checkpointed; the number of rounds is bounded
     by the number of levels plus a few doublings, not by the data.
     """
+    # Longitudes are brought into [-180, 180) so every point falls in a grid cell.
     pts = points.select(F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
-                        F.col(lon_col).cast("double").alias("lon"))
+                        (F.pmod(F.col(lon_col).cast("double") + 180.0, F.lit(360.0)) - 180.0)
+                        .alias("lon"))
     pts = cut_lineage(pts)
     lv = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
     size = F.lit(base_deg) / F.pow(F.lit(2.0), F.col("level"))

@@ -177,10 +177,24 @@ pts AS (
   SELECT UNITID, 3, CHG2AY3 FROM cc)
 """
 
-TUITION_FORECAST_NEXT_YEAR_SQL = "WITH " + _CURRENT_TUITION_LONG_CTE + """
-SELECT UNITID, CAST(count(y) AS INTEGER) AS points, regr_slope(y, x) AS slope,
-       regr_intercept(y, x) AS intercept, regr_intercept(y, x) + 4 * regr_slope(y, x) AS forecast
-FROM pts WHERE y IS NOT NULL GROUP BY UNITID HAVING count(y) >= 2
+TUITION_FORECAST_NEXT_YEAR_SQL = "WITH " + CURRENT_CHARGES_CTE + """,
+s AS (
+  SELECT UNITID,
+    CAST(CHG2AY0 IS NOT NULL AS DOUBLE) + CAST(CHG2AY1 IS NOT NULL AS DOUBLE)
+      + CAST(CHG2AY2 IS NOT NULL AS DOUBLE) + CAST(CHG2AY3 IS NOT NULL AS DOUBLE) AS n,
+    0.0 + CAST(CHG2AY0 IS NOT NULL AS DOUBLE) * 0 + CAST(CHG2AY1 IS NOT NULL AS DOUBLE) * 1
+      + CAST(CHG2AY2 IS NOT NULL AS DOUBLE) * 2 + CAST(CHG2AY3 IS NOT NULL AS DOUBLE) * 3 AS sx,
+    0.0 + CAST(CHG2AY0 IS NOT NULL AS DOUBLE) * 0 + CAST(CHG2AY1 IS NOT NULL AS DOUBLE) * 1
+      + CAST(CHG2AY2 IS NOT NULL AS DOUBLE) * 4 + CAST(CHG2AY3 IS NOT NULL AS DOUBLE) * 9 AS sxx,
+    coalesce(CHG2AY0, 0.0) + coalesce(CHG2AY1, 0.0) + coalesce(CHG2AY2, 0.0)
+      + coalesce(CHG2AY3, 0.0) AS sy,
+    0.0 + coalesce(CHG2AY0, 0.0) * 0 + coalesce(CHG2AY1, 0.0) * 1 + coalesce(CHG2AY2, 0.0) * 2
+      + coalesce(CHG2AY3, 0.0) * 3 AS sxy
+  FROM cc),
+f AS (SELECT *, (n * sxy - sx * sy) / (n * sxx - sx * sx) AS slope FROM s WHERE n >= 2)
+SELECT UNITID, CAST(n AS INTEGER) AS points, slope, (sy - slope * sx) / n AS intercept,
+       (sy - slope * sx) / n + 4 * slope AS forecast
+FROM f
 """
 
 TUITION_YEAR_OVER_YEAR_SQL = "WITH " + CURRENT_CHARGES_CTE + """,

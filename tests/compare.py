@@ -24,10 +24,8 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -37,24 +35,43 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _sort_key(v):
+    if isinstance(v, float):
+        v = float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return (v is None, str(type(v)), str(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def diff(spark_df, sql: str, folder: str, limit: int = 5) -> str | None:
-    """None when equal (as unordered bags, floats to 9 digits); else a short report."""
+    """None when equal as unordered bags (floats within 1e-9 relative); else a short report."""
     cols, expected = duckdb_rows(sql, folder)
     got = spark_df.collect()
     if [c.lower() for c in spark_df.columns] != [c.lower() for c in cols]:
         return f"columns differ: {spark_df.columns} vs {cols}"
     a, b = normalise(got), normalise(expected)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return (f"rows {len(a)} vs {len(b)}; only in spark: {only_a}; only in duckdb: {only_b}")
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:limit]
+    return f"rows {len(a)} vs {len(b)}; first differing (spark, duckdb): {bad}"
+
+
+def exact_diff(spark_df, sql: str, folder: str) -> list:
+    """Rows that differ when floats are compared bit for bit."""
+    _, expected = duckdb_rows(sql, folder)
+    a = normalise(spark_df.collect())
+    b = normalise(expected)
+    return [(x, y) for x, y in zip(a, b) if x != y]
