@@ -53,13 +53,14 @@ def attach_by_position(df: DataFrame, labels: DataFrame, group: str, order: str,
     Groups missing from ``labels`` are left out.  A group whose row count
     differs from its label count fails the job with an error naming it.
     """
-    w = Window.partitionBy(col(group)).orderBy(col(order))
-    ranked = df.withColumn("_pos", F.row_number().over(w))
-    sizes = ranked.groupBy(col(group)).agg(F.count(F.lit(1)).alias("_rows"))
-    lsizes = labels.groupBy(col(group)).agg(F.count(F.lit(1)).alias("_labels"))
-    counts = sizes.join(lsizes, group, "inner")
-    lab = labels.select(col(group), col(position).alias("_pos"), col(value))
-    out = ranked.join(lab, [group, "_pos"], "inner").join(counts, group, "inner")
+    by_group = Window.partitionBy(col(group))
+    ranked = df.withColumns({"_pos": F.row_number().over(by_group.orderBy(col(order))),
+                             "_rows": F.count(F.lit(1)).over(by_group)})
+    lab = labels.select(col(group), col(position).alias("_pos"), col(value),
+                        F.count(F.lit(1)).over(Window.partitionBy(col(group))).alias("_labels"))
+    # Both sides number their rows from 1, so any group on both sides meets
+    # at position 1 and a count mismatch always reaches the check.
+    out = ranked.join(lab, [group, "_pos"], "inner")
     ok = F.when(F.col("_rows") != F.col("_labels"),
                 F.raise_error(F.concat(F.lit("row and label counts differ for group "),
                                        col(group).cast("string")))).otherwise(F.lit(True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.columns import col
@@ -55,19 +55,35 @@ def promote_header(cells: DataFrame, table_key: Sequence[str], row: str, column:
     label becomes ``null_label``; when labels repeat, the lowest row with
     that label is used.  Output: one row per table, body column (>= 1) and
     distinct label, with the cell value (null when the cell is absent).
-    Everything is a join on the table key, never a per-table collect.
+
+    One exchange on the table key serves every step: windows per table, per
+    row and per label find each label's first row, and a header row that
+    lacks some of the table's body columns emits null cells for them.  The
+    only arrays built hold one table's column numbers.
     """
     keys = [col(k) for k in table_key]
-    labels = (cells.where(col(column) == 0)
-              .select(*keys, col(row).alias("_row"),
-                      F.coalesce(col(value), F.lit(null_label)).alias(label)))
-    first = (labels.groupBy(*keys, F.col(label)).agg(F.min("_row").alias("_row")))
-    bodies = cells.where(col(column) >= 1).select(*keys, col(column).alias("_col")).distinct()
-    grid = first.join(bodies, list(table_key), "inner")
-    vals = cells.where(col(column) >= 1).select(
-        *keys, col(row).alias("_row"), col(column).alias("_col"), col(value).alias("_value"))
-    out = grid.join(vals, [*table_key, "_row", "_col"], "left")
-    return out.select(*keys, F.col("_col").alias(column), F.col(label), F.col("_value").alias(value))
+    c = (cells.select(*keys, col(row).alias("_row"), col(column).alias("_col"),
+                      col(value).alias("_value"))
+         .repartition(*keys))
+    by_table = Window.partitionBy(*keys)
+    by_row = Window.partitionBy(*keys, F.col("_row"))
+    body_col = F.when(F.col("_col") >= 1, F.col("_col"))
+    c = c.withColumns({
+        "_bodies": F.collect_set(body_col).over(by_table),
+        "_present": F.collect_set(body_col).over(by_row),
+        "_label": F.max(F.when(F.col("_col") == 0, F.coalesce(F.col("_value"), F.lit(null_label))))
+                   .over(by_row),
+    })
+    c = c.where(F.col("_label").isNotNull())
+    c = c.withColumn("_first", F.min("_row").over(Window.partitionBy(*keys, F.col("_label"))))
+    header = c.where(F.col("_row") == F.col("_first"))
+    cell = F.struct(F.col("_col").alias("_c"), F.col("_value").alias("_v"))
+    missing = F.transform(F.array_sort(F.array_except("_bodies", "_present")),
+                          lambda x: F.struct(x.alias("_c"), F.lit(None).cast("string").alias("_v")))
+    emitted = F.when(F.col("_col") >= 1, F.array(cell)).when(F.col("_col") == 0, missing)
+    out = header.select(*keys, "_label", F.explode(emitted).alias("_e"))
+    return out.select(*keys, F.col("_e._c").alias(column), F.col("_label").alias(label),
+                      F.col("_e._v").alias(value))
 
 
 def period_change(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:

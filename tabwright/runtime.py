@@ -45,3 +45,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Spread ``df`` over at least as many tasks as the cluster has cores.
+
+    Python-side parsing is CPU-bound per row, so a scan that yields fewer
+    partitions than cores (a file with one large row group) would leave most
+    cores idle. Only then are rows hash-spread by ``key``; a scan that is
+    already wide, as any large input is, keeps its partitions and pays no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

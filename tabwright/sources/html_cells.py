@@ -1,101 +1,127 @@
 """Every HTML table cell of every page, as one cell table.
 
-Pages are parsed on the executors with the standard library's HTML parser,
-one Arrow batch of pages at a time; the result is a plain DataFrame that
+Pages are parsed on the executors by a small tag scanner that only tracks
+tables, rows and cells, one Arrow batch of pages at a time; the result is a plain DataFrame that
 Spark joins, pivots and aggregates like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from html.parser import HTMLParser
+import html
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from tabwright._shipping import ship_by_value
+from tabwright.runtime import spread_for_python
 
 CELL_SCHEMA = "page_id long, table_idx int, row_idx int, col_idx int, value string"
 
 
-class _CellParser(HTMLParser):
-    """Collects (table_idx, row_idx, col_idx, value) for th and td cells.
-
-    Column positions expand ``colspan``; text of nested tags is joined
-    without separators; entities are decoded; surrounding white space
-    (including no-break space) is trimmed and an empty cell is null.
+# One markup token: a comment, a declaration or processing instruction, or a
+# start or end tag with its attributes (quoted values may hold '>').
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S)
+_COLSPAN = re.compile(r"""(?:^|[\s/])colspan\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.I)
+# Elements whose content is raw text, never markup.
+_RAW_TEXT = ("script", "style")
+_RAW_END = {tag: re.compile(r"</%s\s*>" % tag, re.I) for tag in _RAW_TEXT}
+
+
+def _span(attrs: str) -> int:
+    """Column span from a tag's attribute text; 1 when absent or not a positive number."""
+    m = _COLSPAN.search(attrs)
+    if not m:
+        return 1
+    v = next(g for g in m.groups() if g is not None)
+    try:
+        return max(1, int(html.unescape(v).strip()))
+    except ValueError:
+        return 1
+
+
+def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
+    """Cells (table_idx, row_idx, col_idx, value) of all tables of one page, in document order.
+
+    Tables are numbered in the order they open, nested ones included; a cell
+    before the first ``tr`` is in row 0. Column positions expand ``colspan``;
+    text of nested tags is joined without separators; entities are decoded;
+    surrounding white space (including no-break space) is trimmed and an
+    empty cell is null. Unclosed cells, rows and tables end with the page.
     """
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.cells: list[tuple[int, int, int, str | None]] = []
-        self._tables = 0
-        self._stack: list[dict] = []
-
-    def _close_cell(self) -> None:
-        if not self._stack:
+    cells: list[tuple[int, int, int, str | None]] = []
+    # Open tables, innermost last: [table_idx, row_idx, col_idx, open cell].
+    # An open cell is [span, text pieces].
+    stack: list[list] = []
+    tables = 0
+
+    def close_cell() -> None:
+        if not stack:
             return
-        t = self._stack[-1]
-        cell = t.get("cell")
+        t = stack[-1]
+        cell = t[3]
         if cell is None:
             return
-        text = "".join(cell["text"]).strip()
+        text = "".join(cell[1])
+        if "&" in text:
+            text = html.unescape(text)
+        text = text.strip()
         value = text if text else None
-        for _ in range(cell["span"]):
-            self.cells.append((t["idx"], t["row"], t["col"], value))
-            t["col"] += 1
-        t["cell"] = None
-
-    def handle_starttag(self, tag, attrs):
+        for _ in range(cell[0]):
+            cells.append((t[0], t[1], t[2], value))
+            t[2] += 1
+        t[3] = None
+
+    pos, n = 0, len(page)
+    while pos < n:
+        m = _TOKEN.search(page, pos)
+        end = m.start() if m else n
+        if end > pos and stack and stack[-1][3] is not None:
+            stack[-1][3][1].append(page[pos:end])
+        if not m:
+            break
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            if stack and tag in ("td", "th", "tr"):
+                close_cell()
+            elif stack and tag == "table":
+                close_cell()
+                stack.pop()
+            continue
+        if tag in _RAW_TEXT:
+            close = _RAW_END[tag].search(page, pos)
+            raw_end = close.start() if close else n
+            if stack and stack[-1][3] is not None:
+                stack[-1][3][1].append(page[pos:raw_end])
+            pos = close.end() if close else n
+            continue
         if tag == "table":
-            self._stack.append({"idx": self._tables, "row": -1, "col": 0, "cell": None})
-            self._tables += 1
-        elif not self._stack:
-            return
+            stack.append([tables, -1, 0, None])
+            tables += 1
+        elif not stack:
+            continue
         elif tag == "tr":
-            self._close_cell()
-            t = self._stack[-1]
-            t["row"] += 1
-            t["col"] = 0
+            close_cell()
+            t = stack[-1]
+            t[1] += 1
+            t[2] = 0
         elif tag in ("td", "th"):
-            self._close_cell()
-            t = self._stack[-1]
-            if t["row"] < 0:
-                t["row"] = 0
-            span = 1
-            for k, v in attrs:
-                if k == "colspan":
-                    try:
-                        span = max(1, int(str(v).strip()))
-                    except ValueError:
-                        span = 1
-            t["cell"] = {"span": span, "text": []}
-
-    def handle_endtag(self, tag):
-        if not self._stack:
-            return
-        if tag in ("td", "th", "tr"):
-            self._close_cell()
-        elif tag == "table":
-            self._close_cell()
-            self._stack.pop()
-
-    def handle_data(self, data):
-        if self._stack and self._stack[-1].get("cell") is not None:
-            self._stack[-1]["cell"]["text"].append(data)
-
-    def close(self):
-        super().close()
-        while self._stack:
-            self._close_cell()
-            self._stack.pop()
-
-
-def parse_cells(html: str) -> list[tuple[int, int, int, str | None]]:
-    """Cells of all tables of one page, in document order."""
-    p = _CellParser()
-    p.feed(html)
-    p.close()
-    return p.cells
+            close_cell()
+            t = stack[-1]
+            if t[1] < 0:
+                t[1] = 0
+            t[3] = [_span(m.group(3)), []]
+    while stack:
+        close_cell()
+        stack.pop()
+    return cells
 
 
 def _cells_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,10 +148,11 @@ def _cells_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def html_table_cells(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """Cell table (page_id, table_idx, row_idx, col_idx, value) of every page's tables.
 
-    Pages without tables give no rows; each page is parsed where it lies.
+    Pages without tables give no rows; each page is parsed where it lies
+    unless the scan is narrower than the cluster.
     """
     src = pages.select(pages[id_col].cast("long").alias("page_id"), pages[html_col].alias("html"))
-    return src.mapInPandas(_cells_of_batches, CELL_SCHEMA)
+    return spread_for_python(src, "page_id").mapInPandas(_cells_of_batches, CELL_SCHEMA)
 
 
 ship_by_value(__name__)
