@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.runtime import cut_lineage
+from tabwright.runtime import cut_lineage, release
 
 
 def components_by_shared_keys(members: DataFrame, node: str = "node", key: str = "key",
@@ -27,7 +27,7 @@ def components_by_shared_keys(members: DataFrame, node: str = "node", key: str =
     edges = members.select(F.col(node).alias("node"), F.col(key).alias("key")).where(
         F.col("key").isNotNull()).distinct()
     nodes = members.select(F.col(node).alias("node")).distinct()
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    staged = labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     edges = cut_lineage(edges)
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "node")
@@ -40,7 +40,8 @@ def components_by_shared_keys(members: DataFrame, node: str = "node", key: str =
                            .alias("_changed")))
         updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        release(staged)
+        staged, labels = updated, updated.drop("_changed")
         if changed == 0:
             break
     else:

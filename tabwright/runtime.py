@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +39,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used by iterative jobs so that each round's plan stays small and a lost
-    executor only recomputes from the last checkpoint.
+    Used by iterative jobs and merges so that each step's plan stays small
+    and a lost executor only recomputes from the last written table.  The
+    plan runs once (a checkpoint without a persist would run it twice), and
+    the table read back carries real sizes for the planner.  Pass the result
+    to :func:`release` once nothing reads it any more.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    _STAGES[id(out)] = (weakref.ref(out), path)
+    return out
+
+
+# Folders written by cut_lineage: id of the DataFrame that reads one -> (that DataFrame, folder).
+_STAGES: dict[int, tuple[weakref.ref, str]] = {}
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a DataFrame returned by :func:`cut_lineage`.
+
+    Only folders this process wrote are removed; any other DataFrame is left alone.
+    """
+    entry = _STAGES.get(id(df))
+    if entry is None or entry[0]() is not df:
+        return
+    path = _STAGES.pop(id(df))[1]
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def spread_for_python(df: DataFrame, key: str) -> DataFrame:

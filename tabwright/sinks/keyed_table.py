@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tabwright.runtime import cut_lineage
+from tabwright.runtime import cut_lineage, release
 
 BUCKET = "_bucket"
 
@@ -63,6 +63,14 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     if order:
         ups = winners(ups, keys, order, keep_group)
     ups = cut_lineage(ups)
+    try:
+        _merge_staged(spark, path, ups, cols, keys, order, keep_group)
+    finally:
+        release(ups)
+
+
+def _merge_staged(spark: SparkSession, path: str, ups: DataFrame, cols: Sequence[str],
+                  keys: Sequence[str], order: Sequence[str], keep_group: bool) -> None:
     touched = [r[0] for r in ups.select(BUCKET).distinct().collect()]
     if not touched:
         return
@@ -70,16 +78,21 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         held = spark.read.parquet(path)
     except AnalysisException:
         held = None
-    if held is not None:
-        # Filtering on the partition column prunes untouched buckets at the scan.
-        held = held.where(F.col(BUCKET).isin(touched))
-        if order:
-            merged = winners(held.select(*cols, BUCKET).unionByName(ups), keys, order, keep_group)
-        else:
-            kept = held.join(ups.select(*keys).distinct(), list(keys), "left_anti")
-            merged = kept.select(*cols, BUCKET).unionByName(ups)
+    if held is None:
+        (ups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        return
+    # Filtering on the partition column prunes untouched buckets at the scan.
+    held = held.where(F.col(BUCKET).isin(touched))
+    if order:
+        merged = winners(held.select(*cols, BUCKET).unionByName(ups), keys, order, keep_group)
     else:
-        merged = ups
+        kept = held.join(ups.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.select(*cols, BUCKET).unionByName(ups)
+    # The merge reads the buckets it is about to overwrite, so it is written aside first.
     merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    try:
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+    finally:
+        release(merged)
