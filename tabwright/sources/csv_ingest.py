@@ -18,16 +18,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Splits a line at commas that are outside double-quoted fields.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 QUARANTINE_COLUMNS = ["file_name", "line_number", "raw", "reason"]
 
 
+def field_count(line: Column) -> Column:
+    """Number of comma-separated fields, counting only commas outside double quotes.
+
+    A comma separates fields when an even number of quotes follows it on the
+    line.  Reading the line backwards, quoted pairs are removed, and an
+    unpaired quote (only in a malformed line) hides every comma before it;
+    the commas left are the separators.  This is linear in the line length.
+    """
+    rev = F.regexp_replace(F.reverse(line), r'"[^"]*"', "")
+    rev = F.regexp_replace(rev, r'"[\s\S]*$', "")
+    return F.length(rev) - F.length(F.replace(rev, F.lit(","), F.lit(""))) + 1
+
+
 def _text_reader(spark: SparkSession, streaming: bool):
     r = spark.readStream if streaming else spark.read
     return (r.format("text").option("recursiveFileLookup", "true")
@@ -82,7 +94,7 @@ def parse_lines(numbered: DataFrame, schema: T.StructType, required: Sequence[st
         F.from_csv(F.col("value"), text_schema, {"escape": '"', "mode": "PERMISSIVE",
                                                  "ignoreLeadingWhiteSpace": "false",
                                                  "ignoreTrailingWhiteSpace": "false"}).alias("_t"),
-        F.size(F.split(F.col("value"), _FIELD_SPLIT, -1)).alias("_nf"))
+        field_count(F.col("value")).alias("_nf"))
     typed = {}
     checks = [F.when(F.col("_nf") != len(names),
                      F.concat(F.lit("field count "), F.col("_nf").cast("string"),
@@ -136,15 +148,21 @@ def ingest_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(number_lines(batch), schema, required)
         parsed = parsed.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-        good, bad = (parsed.where(F.col("reason").isNull()),
-                     parsed.where(F.col("reason").isNotNull()))
-        names = [f.name for f in schema.fields]
-        (good.select(*names, "ingest_batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, "ingest_batch").parquet(table_path))
-        (bad.select(*QUARANTINE_COLUMNS, "ingest_batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_batch").parquet(quarantine_path))
+        # Both writes read the parsed batch; it is parsed once and kept for the
+        # second (a lost block is parsed again from the batch's files).
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = (parsed.where(F.col("reason").isNull()),
+                         parsed.where(F.col("reason").isNotNull()))
+            names = [f.name for f in schema.fields]
+            (good.select(*names, "ingest_batch").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by, "ingest_batch").parquet(table_path))
+            (bad.select(*QUARANTINE_COLUMNS, "ingest_batch").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ingest_batch").parquet(quarantine_path))
+        finally:
+            parsed.unpersist()
 
     q = (stream.writeStream.foreachBatch(load_batch)
          .option("checkpointLocation", checkpoint)
