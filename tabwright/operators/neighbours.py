@@ -3,6 +3,8 @@
 No pair list grows with the square of the data: each point is compared only
 with the points of a few grid cells around it, at a cell size chosen per
 point from the local density, and a distance bound proves the answer exact.
+Points stacked on one exact location offer only the few of them that can
+win a tie, so even a location holding a third of all points stays linear.
 """
 
 from __future__ import annotations
@@ -58,8 +60,17 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
               .select("id", "lat", "lon", F.coalesce("level", F.lit(0)).alias("level"),
                       F.lit(2).alias("r")))
     active = cut_lineage(active)
-    cand = by_level.select(F.col("id").alias("peer_id"), F.col("lat").alias("plat"),
-                           F.col("lon").alias("plon"), "level", "cy", "cx")
+    # Equal distances go to the smaller id, so only the k + 1 smallest ids at
+    # one exact location can be anyone's neighbour: a location shared by a
+    # huge number of points offers k + 1 candidates, and no cell's pair count
+    # grows with the square of its points.  The limit is applied per map
+    # partition before the shuffle, so a hot location costs no more than its rows.
+    spot = Window.partitionBy("lat", "lon").orderBy("id")
+    offered = (pts.select("id", F.row_number().over(spot).alias("_n"))
+               .where(F.col("_n") <= k + 1).select("id"))
+    cand = cut_lineage(by_level.join(offered, "id", "left_semi").select(
+        F.col("id").alias("peer_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+        "level", "cy", "cx"))
     done = None
     full_r = int(math.ceil(360.0 / base_deg))
     while active.limit(1).count() > 0:

@@ -48,6 +48,29 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(got) == 5 * len(pts)
 
 
+def test_nearest_neighbours_with_a_hot_location(spark):
+    rnd = random.Random(9)
+    # A third of the points stacked on one spot, some near it, the rest spread out.
+    pts = [(i, 40.0, -100.0) for i in range(0, 300, 3)]
+    pts += [(i, 40.0 + rnd.uniform(-0.05, 0.05), -100.0 + rnd.uniform(-0.05, 0.05))
+            for i in range(1, 300, 3)]
+    pts += [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(2, 300, 3)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    got = sorted((r.id, r.rank, r.peer_id) for r in nearest_neighbours(df, 4).collect())
+    by_id = {p[0]: p for p in pts}
+    want = []
+    for pid, lat, lon in pts:
+        others = sorted((_hav((lat, lon), (q[1], q[2])), q[0]) for q in pts if q[0] != pid)[:4]
+        want += [(pid, rank, qid) for rank, (_, qid) in enumerate(others, start=1)]
+    assert len(got) == len(want)
+    for (a, b) in zip(got, sorted(want)):
+        assert a[:2] == b[:2]
+        if a[2] != b[2]:  # only equal distances may pick a different peer
+            p = by_id[a[0]]
+            assert math.isclose(_hav(p[1:], by_id[a[2]][1:]), _hav(p[1:], by_id[b[2]][1:]),
+                                rel_tol=1e-12, abs_tol=1e-12)
+
+
 def test_nearest_neighbours_with_few_points(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 10.0)], "id long, lat double, lon double")
     assert sorted((r.id, r.rank, r.peer_id) for r in nearest_neighbours(df, 5).collect()) == \
