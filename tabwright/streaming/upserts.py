@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,18 +62,23 @@ def stream_fact_pages(spark: SparkSession, folder: str, schema: T.StructType, bo
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.select("page_id", "url", "fetched_at", "html")
-        tr = build_transpose(build_cells(pages))
-        bodies = build_ingest(tr)
-        meta = pages.select("page_id", "url", "fetched_at")
-        rows = bodies.join(meta, "page_id")
-        marker = meta.select("page_id", "url", "fetched_at",
-                             F.lit(None).cast("int").alias("body_idx"))
-        rows = rows.unionByName(marker, allowMissingColumns=True)
-        merge_latest(spark, bodies_path, rows, ["url"], ["fetched_at", "page_id"],
-                     keep_group=True)
-        (build_ingest_quarantine(tr).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_batch").parquet(quarantine_path))
+        # Bodies and quarantine both read the batch's cells: parse once, keep
+        # them for the second reader (a lost block is parsed again).
+        tr = build_transpose(build_cells(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bodies = build_ingest(tr)
+            meta = pages.select("page_id", "url", "fetched_at")
+            rows = bodies.join(meta, "page_id")
+            marker = meta.select("page_id", "url", "fetched_at",
+                                 F.lit(None).cast("int").alias("body_idx"))
+            rows = rows.unionByName(marker, allowMissingColumns=True)
+            merge_latest(spark, bodies_path, rows, ["url"], ["fetched_at", "page_id"],
+                         keep_group=True)
+            (build_ingest_quarantine(tr).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ingest_batch").parquet(quarantine_path))
+        finally:
+            tr.unpersist()
 
     _run(parquet_stream(spark, folder, schema, files_per_batch), handle, checkpoint)
 
