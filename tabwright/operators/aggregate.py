@@ -89,15 +89,17 @@ def value_counts(df: DataFrame, name: str, count: str = "count",
                  rank: str | None = None) -> DataFrame:
     """Rows per non-null value, most frequent first, ties by value ascending.
 
-    With ``rank`` a 1-based distinct position in that order is added; the
-    window runs over the already-aggregated counts, one row per value.
+    With ``rank`` a 1-based distinct position in that order is added.  The
+    counts are numbered by a range-partitioned sort with per-partition
+    offsets, so a column with very many distinct values never meets in one
+    task.
     """
     counted = (df.where(col(name).isNotNull())
                .groupBy(col(name)).agg(F.count(F.lit(1)).alias(count)))
     if rank:
-        from pyspark.sql import Window
-        w = Window.orderBy(F.desc(count), col(name).asc())
-        counted = counted.withColumn(rank, F.row_number().over(w))
+        from tabwright.operators.ordering import with_row_position
+        counted = with_row_position(counted, [F.desc(count), col(name).asc()], rank)
+        counted = counted.withColumn(rank, F.col(rank) + 1)
     return counted
 
 

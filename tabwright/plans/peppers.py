@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.scalar import band, midrange, safe_ratio
+from tabwright.functions.scalar import band, midrange
 from tabwright.io import read_table
 from tabwright.operators.aggregate import value_counts
+from tabwright.operators.baseline import ratio_range, ratio_to_baseline
 from tabwright.operators.ordering import argmax_row
 
 PEPPER_COLUMNS = ["pepper_id", "name", "species", "origin", "min_shu", "max_shu"]
@@ -66,17 +67,13 @@ def build_heat_profile(peppers: DataFrame, baseline: str = BASELINE_NAME) -> Dat
     attached as a scalar subquery rather than a join.
     """
     rows = peppers.dropDuplicates()
-    base = (rows.where(F.col("name") == F.lit(baseline))
-            .orderBy("pepper_id").limit(1)
-            .select(F.struct("min_shu", "max_shu").alias("b")))
-    b = base.scalar()
     mid = midrange(F.col("min_shu"), F.col("max_shu"))
-    bmid = midrange(b.getField("min_shu"), b.getField("max_shu"))
-    return rows.select(
-        "pepper_id", "name", mid.alias("midrange"),
-        safe_ratio(mid, bmid).alias("jalrp"),
-        safe_ratio(F.col("min_shu"), b.getField("max_shu")).alias("jalrp_low"),
-        safe_ratio(F.col("max_shu"), b.getField("min_shu")).alias("jalrp_high"))
+    is_base = F.col("name") == F.lit(baseline)
+    out = ratio_to_baseline(rows, mid, is_base, ["pepper_id"], "jalrp")
+    out = ratio_range(out, F.col("min_shu"), F.col("max_shu"), is_base, ["pepper_id"],
+                      "jalrp_low", "jalrp_high")
+    return out.select("pepper_id", "name", mid.alias("midrange"), "jalrp", "jalrp_low",
+                      "jalrp_high")
 
 
 def pepper_heat_profile_query(spark: SparkSession, root: str) -> DataFrame:

@@ -223,3 +223,29 @@ def test_attach_by_position_checks_counts(spark):
     got = sorted(map(tuple, joins.attach_by_position(bodies, ok, "page", "idx", "pos", "t")
                      .select("page", "idx", "t").collect()))
     assert got == [(1, 1, "x"), (1, 3, "y")]
+
+
+def test_value_counts_rank_over_many_values(spark):
+    rows = [(f"v{i % 997}",) for i in range(20000)] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "c string").repartition(7)
+    got = [tuple(r) for r in agg.value_counts(df, "c", "n", "rank").orderBy("rank").collect()]
+    counts = {}
+    for (v,) in rows:
+        if v is not None:
+            counts[v] = counts.get(v, 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert got == [(v, n, i) for i, (v, n) in enumerate(want, start=1)]
+
+
+def test_ratios_to_a_baseline_row(spark):
+    from tabwright.operators.baseline import ratio_range, ratio_to_baseline
+    df = spark.createDataFrame([(1, "base", 2.0, 4.0), (2, "x", 6.0, 9.0), (3, "base", 100.0, 100.0),
+                                (4, "y", None, 8.0)], "id int, name string, lo double, hi double")
+    is_base = F.col("name") == "base"
+    out = ratio_range(ratio_to_baseline(df, F.col("hi"), is_base, ["id"], "r"),
+                      F.col("lo"), F.col("hi"), is_base, ["id"])
+    got = {r.id: (r.r, r.ratio_low, r.ratio_high) for r in out.collect()}
+    assert got[2] == (2.25, 1.5, 4.5)
+    assert got[4] == (2.0, None, 4.0)
+    none = ratio_to_baseline(df, F.col("hi"), F.col("name") == "absent", ["id"], "r")
+    assert [r.r for r in none.collect()] == [None] * 4
