@@ -107,15 +107,15 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
             F.asin(F.cos(F.radians(F.col("lat"))) * F.sin(F.radians(F.least(dl, F.lit(90.0))))))
         bound = F.least(b_lat, b_lon) * radius
         covered = ((2 * r + 1) * s >= 360.0) & (lat_lo <= -90.0) & (lat_hi >= 90.0)
-        judged = (a.join(kth, "id", "left")
+        tested = (a.join(kth, "id", "left")
                   .withColumn("ok", covered | (F.coalesce("found", F.lit(0)) >= k)
                               & (F.col("kth") < bound))
                   .select("id", "lat", "lon", "level", "r", "ok"))
-        judged = cut_lineage(judged)
-        accepted = best.join(judged.where("ok").select("id"), "id", "left_semi")
+        tested = cut_lineage(tested)
+        accepted = best.join(tested.where("ok").select("id"), "id", "left_semi")
         accepted = cut_lineage(accepted)
         done = accepted if done is None else done.unionByName(accepted)
-        nxt = judged.where(~F.col("ok")).select(
+        nxt = tested.where(~F.col("ok")).select(
             "id", "lat", "lon",
             F.when(F.col("level") > 0, F.col("level") - 1).otherwise(0).alias("level"),
             F.when(F.col("level") > 0, F.col("r"))
