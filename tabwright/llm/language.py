@@ -89,7 +89,7 @@ def inverse_document_frequency(texts: DataFrame, text_col: str = "text") -> np.n
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
-                         most_rows: int = 6000, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
+                         most_rows: int = 4000, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
                          l1: float = 0.02, l2: float = 0.01) -> LanguageModel | None:
     """Fit a model on texts with known languages; None if there are none.
 

@@ -16,7 +16,7 @@ that matters for the groups is lost.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ CELL_BITS = 22
 SLICES = 64
 #: Bytes of a text hashed at a time.
 CHUNK = 1 << 20
+#: So many chosen documents' ids (some 50 MB) are sent to the text; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 class Shingler:
@@ -119,8 +121,11 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     read = cut_lineage(_read_sets(docs, length))
     sets = read.where("slice is null").select("id", "print", "n", "key")
     postings = cut_lineage(_shared_prefixes(docs, _frequency_classes(read), length, percent))
-    whole = cut_lineage(_whole_sets(docs, sets, postings, length))
-    groups = _groups_of_sets(postings, whole, percent)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return _verify(pairs, _whole_sets(docs, sets, pairs, length), percent)
+
+    groups = _groups_of_sets(postings, verify, percent)
     placed = (sets.join(groups, sets["key"] == groups["node"], "left")
               .select("id", "n", F.coalesce("component", "key").alias("component")))
     first = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("first"))
@@ -187,7 +192,7 @@ def _shared_prefixes(docs: DataFrame, classes: np.ndarray, length: int, percent:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle, seen = Shingler(length), set()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for text in batch["text"]:
                 grams = shingle(text)
                 n = len(grams)
@@ -202,13 +207,18 @@ def _shared_prefixes(docs: DataFrame, classes: np.ndarray, length: int, percent:
                 tail = np.zeros(prefix, dtype=np.int64)
                 for q in range(4):
                     part = quarter == q
-                    after = part.sum() - np.cumsum(part[:prefix])
-                    tail |= np.minimum(after, 32767) << (15 * q)
-                rows.append((grams[:prefix].view(np.int64), np.full(prefix, key), np.full(prefix, n),
-                             np.arange(prefix), tail, rank > frequent))
+                    tail |= np.minimum(part.sum() - np.cumsum(part[:prefix]), 32767) << (15 * q)
+                rows.append((grams[:prefix].view(np.int64), np.full(prefix, key), np.full(prefix, n, dtype=np.int32),
+                             np.arange(prefix, dtype=np.int32), tail, rank > frequent))
+                held += prefix
+                if held > 100_000:
+                    yield table_of(rows)
+                    rows, held = [], 0
             if rows:
-                yield pd.DataFrame(dict(zip(("token", "key", "n", "at", "tail", "frequent"),
-                                            map(np.concatenate, zip(*rows)))))
+                yield table_of(rows)
+
+    def table_of(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("token", "key", "n", "at", "tail", "frequent"), map(np.concatenate, zip(*rows)))))
 
     rows = docs.select("text").mapInPandas(
         cut, "token long, key long, n int, at int, tail long, frequent boolean")
@@ -217,22 +227,25 @@ def _shared_prefixes(docs: DataFrame, classes: np.ndarray, length: int, percent:
     return rows.withColumn("shared", shared).where("shared").drop("shared", "frequent").dropDuplicates(["token", "key"])
 
 
-def _whole_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame, length: int) -> DataFrame:
-    """(key, n, grams) of every set that meets another, from one document each."""
+def _whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, length: int) -> DataFrame:
+    """(key, n, grams) of every set in a pair, from one document each."""
     def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(length)
         for batch in batches:
-            grams = [shingle(t) for t in batch["text"]]
-            yield pd.DataFrame({"key": batch["key"], "n": [len(g) for g in grams],
-                                "grams": [g.view(np.int64) for g in grams]})
-
-    one = (sets.join(postings.select("key").distinct(), "key").groupBy("key")
-           .agg(F.min(F.struct("id", "print")).alias("d")).select("key", "d.id", "d.print"))
-    chosen = docs.alias("t").join(one.alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
+            for at in range(0, len(batch), 500):
+                part = batch[at:at + 500]
+                grams = [shingle(t).view(np.int64) for t in part["text"]]
+                yield pd.DataFrame({"key": part["key"].array, "n": [len(g) for g in grams], "grams": grams})
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    one = cut_lineage(sets.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "print")).alias("d"))
+                      .select("key", "d.id", "d.print"))
+    few = F.broadcast(one) if one.count() <= BROADCAST_IDS else one
+    chosen = docs.alias("t").join(few.alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
     return chosen.select("key", "text").mapInPandas(gram_sets, "key long, n int, grams array<long>")
 
 
-def _groups_of_sets(postings: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of every set that has a link."""
     links = groups = None
     open_before = None
@@ -249,11 +262,12 @@ def _groups_of_sets(postings: DataFrame, whole: DataFrame, percent: int) -> Data
         open_before = still_open
         if last:  # everything that is still open, however much it is
             main = tokens.select("token", F.col("most.label").alias("main"))
-            outside = labelled.join(main, "token").where("label <> main").drop("main")
-            pairs = _meet(outside, labelled, percent)
+            sides = labelled.join(main, "token").withColumn("outside", F.col("label") != F.col("main"))
+            pairs = _meet(sides.where("outside"), sides, percent, "not y.outside or x.key < y.key")
         else:
             pairs = _meet(_delegates(labelled), labelled, percent)
-        found = _verify(pairs, whole, percent)
+        pairs = cut_lineage(pairs)
+        found = verify(pairs)
         links = cut_lineage(found if links is None else links.union(found))
         groups = cut_lineage(connected_components(links, "a", "b"))
         release(labelled)
@@ -270,20 +284,30 @@ def _delegates(labelled: DataFrame, each: int = 3) -> DataFrame:
             .select("token", "d.*"))
 
 
-def _meet(few: DataFrame, all_rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a from few, b) that share an n-gram, may reach the overlap and aren't yet connected."""
+def _meet(few: DataFrame, all_rows: DataFrame, percent: int, once: str = "true") -> DataFrame:
+    """Pairs of sets from both tables, not yet connected, that may still be similar enough.
+
+    A pair is looked at once, with its first common n-gram and the number of
+    those in both prefixes.  In sets of n and m n-grams that overlap in ``need``
+    of them, the k-th common one stands at place n - need + k or before, so a
+    prefix that reaches further must hold more than one.
+    """
     x, y = few.alias("x"), all_rows.alias("y")
-    need = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
-    left_x, left_y = "(x.n - x.at - 1)", "(y.n - y.at - 1)"
-    apart = " + ".join(f"abs((shiftright(x.tail, {15 * q}) & 32767) - (shiftright(y.tail, {15 * q}) & 32767))"
+    short_enough = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+    met = (x.join(y, F.expr(f"x.token = y.token and x.label <> y.label and {short_enough} and ({once})"))
+           .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"),
+                   F.when(F.col("x.key") < F.col("y.key"), F.struct("x.at", "x.n", "x.tail", F.struct("y.at", "y.n", "y.tail").alias("o")))
+                   .otherwise(F.struct("y.at", "y.n", "y.tail", F.struct("x.at", "x.n", "x.tail").alias("o"))).alias("f"))
+           .groupBy("a", "b").agg(F.count("*").alias("common"), F.min("f").alias("f"))
+           .select("a", "b", "common", F.expr("f.n").alias("n"), F.expr("f.o.n").alias("m"),
+                   F.expr("f.n - f.at - 1").alias("after_n"), F.expr("f.o.n - f.o.at - 1").alias("after_m"),
+                   F.expr("f.tail").alias("tail_n"), F.expr("f.o.tail").alias("tail_m"))
+           .withColumn("need", F.expr(f"ceil({percent} * (n + m) / {100 + percent})")))
+    in_prefix = [f"({s} - ceil({percent} * {s} / 100) + 1 - ({s} - need))" for s in ("n", "m")]
+    apart = " + ".join(f"abs((shiftright(tail_n, {15 * q}) & 32767) - (shiftright(tail_m, {15 * q}) & 32767))"
                        for q in range(4))
-    fits = [
-        "x.token = y.token and x.label <> y.label",
-        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)",  # length
-        f"1 + least({left_x}, {left_y}) >= {need}",  # position
-        f"{apart} <= {left_x} + {left_y} - 2 * ({need} - 1)",  # suffix
-    ]
-    return x.join(y, F.expr(" and ".join(fits))).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    return met.where(f"common >= least({', '.join(in_prefix)})").where(
+        f"1 + least(after_n, after_m) >= need and {apart} <= after_n + after_m - 2 * (need - 1)").select("a", "b")
 
 
 def _verify(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
