@@ -83,29 +83,29 @@ def mixing_order(documents: DataFrame, weights: Mapping | None = None, smoothing
     source = F.col(source_col)
     rows = documents.withColumn("_h", F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")))).withColumn(
         "_part", F.pmod("_h", F.lit(PARTS)).cast("int"))
-    counts = rows.groupBy(source.alias("s"), F.col("_part").alias("p")).agg(F.count("*").alias("n"))
-    sizes = {r["s"]: r["n"] for r in counts.groupBy("s").agg(F.sum("n").alias("n")).collect()}
+    counts = rows.groupBy(source.alias("_s"), F.col("_part").alias("_p")).agg(F.count("*").alias("_n"))
+    sizes = {r["_s"]: r["n"] for r in counts.groupBy("_s").agg(F.sum("_n").alias("n")).collect()}
     slots = apportion({s: n ** smoothing if weights is None else weights.get(s) for s, n in sizes.items()}, cycle)
     length = sum(slots.values())
 
     spark, kind = documents.sparkSession, documents.schema[source_col].dataType.simpleString()
-    shares = spark.createDataFrame(list(slots.items()), f"s0 {kind}, share long")
-    earlier = Window.partitionBy("s").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (counts.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-             .join(shares, F.expr("s <=> s0")).select("s", "p", "earlier", "share"))
+    shares = spark.createDataFrame(list(slots.items()), f"_s0 {kind}, _share long")
+    earlier = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+             .join(shares, F.expr("_s <=> _s0")).select("_s", "_p", "_earlier", "_share"))
     # A cycle has a fixed number of slots, so its schedule is small however large the corpus is.
     schedule = spark.createDataFrame(
-        cycle_schedule(slots), f"s1 {kind}, turn long, release0 long, deadline0 long, slot0 long")
+        cycle_schedule(slots), f"_s1 {kind}, _turn long, _release0 long, _deadline0 long, _slot0 long")
 
-    number = F.col("earlier") - 1 + F.row_number().over(Window.partitionBy(source, "_part").orderBy("_h", id_col))
-    whole_cycles = F.floor(F.col("_block") / F.col("share")) * length
-    return (rows.join(parts, source.eqNullSafe(F.col("s")) & (F.col("_part") == F.col("p")))
+    number = F.col("_earlier") - 1 + F.row_number().over(Window.partitionBy(source, "_part").orderBy("_h", id_col))
+    whole_cycles = F.floor(F.col("_block") / F.col("_share")) * length
+    return (rows.join(parts, source.eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
             .withColumn("_number", number)
             .withColumn("_block", F.floor(F.col("_number") / block_rows))
-            .join(F.broadcast(schedule), F.expr("s <=> s1 and _block % share = turn"))
-            .withColumn("_release", whole_cycles + F.col("release0"))
-            .withColumn("_deadline", whole_cycles + F.col("deadline0"))
-            .withColumn("_slot", whole_cycles + F.col("slot0"))
+            .join(F.broadcast(schedule), F.expr("_s <=> _s1 and _block % _share = _turn"))
+            .withColumn("_release", whole_cycles + F.col("_release0"))
+            .withColumn("_deadline", whole_cycles + F.col("_deadline0"))
+            .withColumn("_slot", whole_cycles + F.col("_slot0"))
             .withColumn("_place", F.col("_slot") * block_rows + F.col("_number") % block_rows)
             .select(*documents.columns, "_block", "_release", "_deadline", "_slot", "_place"))
 
