@@ -121,7 +121,8 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
             F.when(F.col("level") > 0, F.col("r"))
             .otherwise(F.least(F.col("r") * 2, F.lit(full_r))).alias("r"))
         active = cut_lineage(nxt)
-    if done is None:
-        return best.limit(0)
+    if done is None:  # no points
+        done = pts.where("false").select("id", F.lit(0).alias("rank"), F.col("id").alias("peer_id"),
+                                         F.lit(0.0).alias("distance_km"))
     return done.select(F.col("id").alias(id_col), "rank", F.col("peer_id").alias(f"peer_{id_col}"),
                        "distance_km")

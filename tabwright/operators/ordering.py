@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.columns import col
+from tabwright.runtime import cut_lineage
 
 
 def sort_keys(order_by: Sequence[str | Column], descending: bool = False) -> list[Column]:
@@ -58,7 +59,8 @@ def with_row_position(df: DataFrame, order_by: Sequence[str | Column],
     Rows are range-partitioned on the order key and sorted within each
     partition; a per-partition count (one row per partition) gives each
     partition's starting offset, and a row's position is that offset plus
-    its place in the partition.  The data is shuffled once; only the
+    its place in the partition.  The ranged rows are written once, so that
+    counts and places agree; only the
     per-partition counts are joined back, by broadcast, and their number is
     bounded by the partition count, not by the data.
     """
@@ -68,7 +70,9 @@ def with_row_position(df: DataFrame, order_by: Sequence[str | Column],
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Written once: range boundaries are sampled, and a second run could draw others.
+    ranged = cut_lineage(ranged.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
     offsets = sizes.select(

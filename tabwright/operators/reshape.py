@@ -14,11 +14,11 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
          var_name: str = "variable", value_name: str = "value") -> DataFrame:
     """Wide to long, keeping missing values; one output row per input row and value column.
 
-    Value columns of different types are cast to the first one's type, so
+    Value columns of different types are cast to their widest common type, so
     the unpivot is a shuffle-free ``Expand``.
     """
     types = dict(df.dtypes)
-    target = types[values[0]]
+    target = df.select(F.coalesce(*values).alias("v")).dtypes[0][1]
     if any(types[v] != target for v in values):
         df = df.withColumns({v: col(v).cast(target) for v in values})
     return df.unpivot(list(ids), list(values), var_name, value_name)

@@ -61,7 +61,7 @@ def directory_change_history_query(spark: SparkSession, root: str) -> DataFrame:
 def validation_rules() -> dict:
     """Rule name -> condition that is true when a directory row fails the rule."""
     return {
-        "state_code": ~F.col("STABBR").rlike("^[A-Z]{2}$"),
+        "state_code": ~F.col("STABBR").rlike(r"\A[A-Z]{2}\z"),
         "latitude_range": (F.col("LATITUDE") < -90) | (F.col("LATITUDE") > 90),
         "longitude_range": (F.col("LONGITUD") < -180) | (F.col("LONGITUD") > 180),
         "sector_mismatch": (F.col("SECTOR") != 0)

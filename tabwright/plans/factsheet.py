@@ -63,9 +63,7 @@ def typed_bodies(transposed: DataFrame) -> DataFrame:
     Text columns keep the cleaned value as ``_raw_<name>`` beside the typed
     column so that failed casts can be quarantined with their text.
     """
-    labels = [lab for _, lab, _ in FACT_COLUMNS]
-    wide = (transposed.where(F.col("label").isin(labels))
-            .groupBy("page_id", "body_idx")
+    wide = (transposed.groupBy("page_id", "body_idx")
             .agg(*[F.max(F.when(F.col("label") == lab, F.col("value"))).alias(f"_raw_{name}")
                    for name, lab, _ in FACT_COLUMNS]))
     exprs = {}

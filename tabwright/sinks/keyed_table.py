@@ -1,98 +1,70 @@
-"""Keyed Parquet tables kept current by merging deliveries.
-
-A keyed table is a Parquet folder partitioned by a hash bucket of its key.
-A merge reads only the buckets its updates touch, keeps the winning row (or
-group of rows) per key, and rewrites just those buckets with dynamic
-partition overwrite.  The winner is decided by an order (for example the
-load time), so the result does not depend on the order or split of the
-deliveries, and merging the same delivery twice changes nothing.
-
-Without a transactional table format, a crash in the middle of rewriting a
-bucket can lose that bucket's old rows; a table format with MERGE support
-removes that window.  Everything else here is plain DataFrame work.
+"""Keyed Parquet tables kept current by appending deliveries.
+
+A merge only appends its rows, each with its key and its rank; nothing that is
+held is ever overwritten, so a crash can lose no row and a small delivery costs
+no more than itself.  Reading picks the winner of each key.  The winner is
+decided by an order (for example the load time), so the result does not depend
+on the order or split of the deliveries, and merging a delivery twice, as after
+a restart, changes nothing.
+
+:func:`compact` writes the winners as a new table, which readers and writers
+then use in place of the old one.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tabwright.runtime import cut_lineage, release
-
-BUCKET = "_bucket"
-
-
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+_KEY, _RANK, _WHOLE = "_key", "_rank", "_whole"
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` without its bucket column, or None when it does not exist."""
+    """The winning rows of the table at ``path``, or None when it does not exist."""
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        held = spark.read.parquet(path)
     except AnalysisException:
         return None
+    return _winners(held).drop(_KEY, _RANK, _WHOLE)
 
 
-def winners(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            keep_group: bool = False) -> DataFrame:
-    """Rows that win per key: greatest ``order``; with ``keep_group`` all rows of that order.
+def _winners(held: DataFrame) -> DataFrame:
+    """Rows of the greatest rank per key: one, or all of them where rows stand as a group.
 
-    Rows equal in key and order must be identical (copies), so one of them stands for all.
+    Rows equal in key and rank are copies of a delivery.  Each task hands on its
+    best rows only, so a key with very many versions isn't gathered.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    if keep_group:
-        return (df.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") == 1)
-                .drop("_r").dropDuplicates())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    w = Window.partitionBy(_KEY).orderBy(F.desc_nulls_last(_RANK))
+    best = held.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
+    one = best.where(~F.col(_WHOLE)).dropDuplicates([_KEY])
+    return one.unionByName(best.where(_WHOLE).dropDuplicates()) if _holds_groups(held) else one
+
+
+def _holds_groups(held: DataFrame) -> bool:
+    first = held.select(_WHOLE).first()
+    return bool(first and first[0])
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], buckets: int = 64, keep_group: bool = False) -> None:
+                 order: Sequence[str], keep_group: bool = False) -> None:
     """Merge ``updates`` into the keyed table at ``path``; the greatest ``order`` wins.
 
     ``keys`` identify a row (or, with ``keep_group``, a group of rows that is
     replaced as a whole, such as the bodies of one page).  With an empty
     ``order`` the newest delivery replaces what is held.
     """
-    cols = updates.columns
-    ups = updates.withColumn(BUCKET, _bucket(keys, buckets))
-    if order:
-        ups = winners(ups, keys, order, keep_group)
-    ups = cut_lineage(ups)
-    try:
-        _merge_staged(spark, path, ups, cols, keys, order, keep_group)
-    finally:
-        release(ups)
+    rank = F.struct(*order) if order else F.struct(F.lit(time.time_ns()).alias("merged_at"))
+    (updates.withColumns({_KEY: F.struct(*keys), _RANK: rank, _WHOLE: F.lit(keep_group)})
+     .write.mode("append").parquet(path))
 
 
-def _merge_staged(spark: SparkSession, path: str, ups: DataFrame, cols: Sequence[str],
-                  keys: Sequence[str], order: Sequence[str], keep_group: bool) -> None:
-    touched = [r[0] for r in ups.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    try:
-        held = spark.read.parquet(path)
-    except AnalysisException:
-        held = None
-    if held is None:
-        (ups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-        return
-    # Filtering on the partition column prunes untouched buckets at the scan.
-    held = held.where(F.col(BUCKET).isin(touched))
-    if order:
-        merged = winners(held.select(*cols, BUCKET).unionByName(ups), keys, order, keep_group)
-    else:
-        kept = held.join(ups.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.select(*cols, BUCKET).unionByName(ups)
-    # The merge reads the buckets it is about to overwrite, so it is written aside first.
-    merged = cut_lineage(merged)
-    try:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-    finally:
-        release(merged)
+def compact(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the winning rows of the table at ``path`` as a table of its own at ``new_path``.
+
+    The old table stays as it is; later merges and reads go to the new one.
+    """
+    _winners(spark.read.parquet(path)).write.parquet(new_path)

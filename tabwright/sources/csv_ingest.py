@@ -25,6 +25,10 @@ from pyspark.sql import types as T
 
 
 QUARANTINE_COLUMNS = ["file_name", "line_number", "raw", "reason"]
+#: A file stream otherwise skips files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+#: A number as people write it; a cast alone also takes "1200d" and "NaN".
+NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def field_count(line: Column) -> Column:
@@ -105,6 +109,8 @@ def parse_lines(numbered: DataFrame, schema: T.StructType, required: Sequence[st
             typed[f.name] = raw
         else:
             typed[f.name] = raw.try_cast(f.dataType)
+            if isinstance(f.dataType, T.NumericType):
+                typed[f.name] = F.when(raw.rlike(NUMBER), typed[f.name])
             checks.append(F.when(raw.isNotNull() & typed[f.name].isNull(),
                                  F.lit(f"bad {f.dataType.simpleString()} in {f.name}")))
     for r in required:
@@ -143,7 +149,8 @@ def ingest_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
     with file name, line number, raw text and reason.
     """
     stream = with_source(_text_reader(spark, True)
-                         .option("maxFilesPerTrigger", files_per_batch).load(folder))
+                         .option("maxFilesPerTrigger", files_per_batch)
+                         .option("maxFileAge", ANY_AGE).load(folder))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(number_lines(batch), schema, required)

@@ -70,9 +70,13 @@ def read_sheet(content: bytes, sheet: str) -> tuple[str | None, list[tuple[int,
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{_MAIN}si")]
-        ws = ElementTree.fromstring(zf.read(path))
+        return None, _cells(ElementTree.fromstring(zf.read(path)), shared)
     except Exception:
         return CANNOT_OPEN, []
+
+
+def _cells(ws: ElementTree.Element, shared: list[str]) -> list[tuple[int, int, str | None]]:
+    """(row, column, value) of every cell of a sheet."""
     cells = []
     for row_pos, row in enumerate(ws.iter(f"{_MAIN}row"), start=1):
         rnum = int(row.get("r") or row_pos)
@@ -93,7 +97,7 @@ def read_sheet(content: bytes, sheet: str) -> tuple[str | None, list[tuple[int,
             else:
                 val = v.text if v is not None else None
             cells.append((rnum, col, val if val != "" else None))
-    return None, cells
+    return cells
 
 
 def _batches(sheet: str):

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tabwright.plans.charges import build_arrivals_per_day
 from tabwright.plans.factsheet import (build_cells, build_ingest, build_ingest_quarantine,
                                        build_transpose)
+from tabwright.sources.csv_ingest import ANY_AGE
 from tabwright.sinks.keyed_table import merge_latest, read_keyed
 
 
@@ -33,15 +34,15 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
                    files_per_batch: int = 1) -> DataFrame:
     """A file stream over the Parquet deliveries under ``folder``."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(folder))
+            .option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true").parquet(folder))
 
 
 def stream_latest_upsert(spark: SparkSession, folder: str, schema: T.StructType,
                          keys: Sequence[str], order: Sequence[str], table_path: str,
-                         checkpoint: str, files_per_batch: int = 1, buckets: int = 64) -> None:
+                         checkpoint: str, files_per_batch: int = 1) -> None:
     """Upsert every delivery under ``folder`` into the keyed table; greatest ``order`` wins."""
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(spark, table_path, batch, keys, order, buckets)
+        merge_latest(spark, table_path, batch, keys, order)
 
     _run(parquet_stream(spark, folder, schema, files_per_batch), handle, checkpoint)
 
@@ -94,27 +95,19 @@ def read_fact_bodies(spark: SparkSession, bodies_path: str) -> DataFrame:
 
 
 def stream_arrivals_per_day(spark: SparkSession, folder: str, schema: T.StructType,
-                            rows_path: str, days_path: str, checkpoint: str,
-                            files_per_batch: int = 1) -> None:
-    """Keep per-day arrival and revision counts of cost rows current from a stream.
-
-    Distinct (UNITID, loaded_at) rows accumulate in a keyed table.  A batch
-    can change whether rows of its institutions count as revisions, even on
-    other days, so the counts of every day holding a row of those
-    institutions are recomputed from the accumulated rows and replace the
-    held counts of those days.
+                            rows_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Collect the (UNITID, loaded_at) pairs of cost rows from a stream.
+
+    A batch only appends its own pairs; :func:`read_arrivals_per_day` counts
+    them.  Late rows and replayed batches therefore need no correction.
     """
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        new = batch.select("UNITID", "loaded_at").distinct()
-        merge_latest(spark, rows_path, new, ["UNITID", "loaded_at"], [])
-        rows = read_keyed(spark, rows_path).select("UNITID", "loaded_at")
-        ids = new.select("UNITID").distinct()
-        days = (rows.join(ids, "UNITID", "left_semi")
-                .select(F.to_date("loaded_at").alias("day")).distinct())
-        on_days = rows.join(days, F.to_date(rows["loaded_at"]) == days["day"], "left_semi")
-        affected_ids = on_days.select("UNITID").distinct()
-        history = rows.join(affected_ids, "UNITID", "left_semi")
-        counts = build_arrivals_per_day(history).join(days, "day", "left_semi")
-        merge_latest(spark, days_path, counts, ["day"], [])
+        pairs = batch.select("UNITID", "loaded_at").distinct()
+        merge_latest(spark, rows_path, pairs, ["UNITID", "loaded_at"], ["loaded_at"])
 
     _run(parquet_stream(spark, folder, schema, files_per_batch), handle, checkpoint)
+
+
+def read_arrivals_per_day(spark: SparkSession, rows_path: str) -> DataFrame:
+    """Cost rows per load day, and how many of them revise an earlier submission."""
+    return build_arrivals_per_day(read_keyed(spark, rows_path))

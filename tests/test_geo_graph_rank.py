@@ -144,3 +144,8 @@ def test_geo_clusters_cover_every_located_institution(spark, small):
     assert out.count() == located.count()
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("cluster_size").alias("s"))
     assert all(r.n == r.s for r in sizes.collect())
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(700).selectExpr("id as node", "explode(array(id, id + 1)) as key")
+    assert {r.component for r in components_by_shared_keys(chain).collect()} == {0}

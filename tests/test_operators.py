@@ -188,11 +188,11 @@ def test_band_edges_are_inclusive_and_monotone(spark):
 
 
 def test_name_rules_apply_in_order(spark):
-    names = ["Red Rocks Community College", "Community College of Aurora",
-             "Front Range Community College of Denver", "University of Colorado"]
+    names = ["Alder Ridge Community College", "Community College of Yarwick",
+             "North Vale Community College of Yarwick", "University of Yarwick"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(replace_regex_chain(F.col("n"), tuition.PEER_NAME_RULES)).collect()]
-    assert got == ["Red Rocks", "Community College Aurora", "Front RangeDenver", "University Colorado"]
+    assert got == ["Alder Ridge", "Yarwick", "North Vale Yarwick", "University of Yarwick"]
 
 
 def test_latest_per_group_breaks_ties(spark):
@@ -249,3 +249,8 @@ def test_ratios_to_a_baseline_row(spark):
     assert got[4] == (2.0, None, 4.0)
     none = ratio_to_baseline(df, F.col("hi"), F.col("name") == "absent", ["id"], "r")
     assert [r.r for r in none.collect()] == [None] * 4
+
+
+def test_melt_takes_the_widest_type(spark):
+    df = spark.createDataFrame([(1, 2, 1.5)], "id long, a int, b double")
+    assert sorted(r.value for r in reshape.melt(df, ["id"], ["a", "b"]).collect()) == [1.5, 2.0]

@@ -34,3 +34,10 @@ def test_row_position_is_dense_and_ordered(spark):
 
 def test_column_letters():
     assert column_letters(28)[-3:] == ["Z", "AA", "AB"]
+
+
+def test_positions_are_exact_on_many_rows(spark):
+    rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("k"), F.hex("id").alias("more"))
+    found = ordering.with_row_position(rows, ["k"], partitions=40)
+    assert found.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()[:] == (
+        1_000_000, 0, 999_999)

@@ -9,8 +9,8 @@ from tabwright.plans.current import current_charges
 from tabwright.plans.factsheet import build_cells, build_ingest, build_page_latest, build_transpose
 from tabwright.runtime import scratch_path
 from tabwright.schemas import CHARGES_SCHEMA, FACT_PAGES_SCHEMA
-from tabwright.sinks.keyed_table import merge_latest, read_keyed
-from tabwright.streaming.upserts import (FACT_BODY_COLUMNS, read_current, read_fact_bodies,
+from tabwright.sinks.keyed_table import compact, merge_latest, read_keyed
+from tabwright.streaming.upserts import (FACT_BODY_COLUMNS, read_arrivals_per_day, read_current, read_fact_bodies,
                                          stream_arrivals_per_day, stream_fact_pages,
                                          stream_latest_upsert)
 
@@ -46,21 +46,23 @@ def test_merge_is_order_free_and_idempotent(spark, odd):
     out = scratch_path(spark, "merge")
     parts = src.randomSplit([1.0, 1.0, 1.0], seed=4)
     for p in [parts[2], parts[0], parts[2], parts[1]]:
-        merge_latest(spark, out, p, ["UNITID"], ["loaded_at"], buckets=8)
+        merge_latest(spark, out, p, ["UNITID"], ["loaded_at"])
     assert _bag(read_keyed(spark, out).select(*CHARGES_COLUMNS)) == _bag(current_charges(src))
+    compact(spark, out, out + "-compact")
+    assert _bag(read_keyed(spark, out + "-compact")) == _bag(read_keyed(spark, out))
 
 
 def test_arrivals_stream_equals_batch(spark, odd):
     src = spark.read.parquet(os.path.join(odd, "charges.parquet")).select(*CHARGES_COLUMNS)
     folder, out = scratch_path(spark, "arrivals-in"), scratch_path(spark, "arrivals")
-    args = (spark, folder, CHARGES_SCHEMA, os.path.join(out, "rows"), os.path.join(out, "days"),
+    args = (spark, folder, CHARGES_SCHEMA, os.path.join(out, "rows"),
             os.path.join(out, "ck"))
     _deliver(src, folder, 1, "a")
     stream_arrivals_per_day(*args)
     _deliver(src, folder, 0, "b")
     _deliver(src, folder, 2, "c")
     stream_arrivals_per_day(*args)
-    got = read_keyed(spark, os.path.join(out, "days")).select("day", "rows", "revisions")
+    got = read_arrivals_per_day(spark, os.path.join(out, "rows"))
     assert _bag(got) == _bag(build_arrivals_per_day(src))
 
 
@@ -79,3 +81,15 @@ def test_fact_page_stream_keeps_latest_fetch(spark, small):
     want = (build_ingest(build_transpose(build_cells(pages))).join(latest, "page_id")
             .select(*FACT_BODY_COLUMNS))
     assert _bag(read_fact_bodies(spark, os.path.join(out, "bodies"))) == _bag(want)
+
+
+def test_a_file_older_than_the_last_one_is_loaded(spark, odd, tmp_path):
+    src = spark.read.parquet(os.path.join(odd, "charges.parquet")).select(*CHARGES_COLUMNS)
+    folder, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    for k, age in ((0, 0), (1, 30 * 86_400)):
+        _deliver(src, folder, k, str(k), parts=2)
+        for name in os.listdir(os.path.join(folder, str(k))):
+            at = os.path.getmtime(os.path.join(folder, str(k), name)) - age
+            os.utime(os.path.join(folder, str(k), name), (at, at))
+        stream_latest_upsert(spark, folder, CHARGES_SCHEMA, ["UNITID"], ["loaded_at"], table, ck)
+    assert _bag(read_current(spark, table, CHARGES_COLUMNS)) == _bag(current_charges(src))
