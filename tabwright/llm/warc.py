@@ -1,10 +1,10 @@
 """Write web pages as WARC archives and put them together again.
 
-Archives are text-line files whose line separator is the beginning of a record,
-so Spark reads even a huge archive in parallel splits.  Long records are
-written in segments; reading groups the segments by the record they continue,
-orders them, checks their total length and removes the chunked framing of the
-HTTP transfer.
+Archives are read as text whose line separator is the beginning of a record, so
+a task holds a record at a time, and an archive that isn't compressed is read in
+parallel splits.  Long records are written in segments; reading groups the
+segments by the record they continue, orders them, checks their total length
+and removes the chunked framing of the HTTP transfer.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from tabwright._shipping import ship_by_value
 from tabwright.io import read_table
-from tabwright.runtime import scratch_path
+from tabwright.runtime import cut_lineage, scratch_path
 
 VERSION = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
+#: So many revisits (some 100 MB) are sent to the pages; more are joined by shuffle.
+BROADCAST_REVISITS = 500_000
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
@@ -61,7 +63,7 @@ def unchunked(body: bytes) -> bytes | None:
 
 def write_archive(pages: DataFrame, path: str, segment_bytes: int = 65_536, id_col: str = "page_id",
                   url_col: str = "url", html_col: str = "html", least_revisit: int = 100) -> None:
-    """Write one record per page to WARC files in the folder ``path``.
+    """Write one record per page to compressed WARC files in the folder ``path``, one file a task.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id is a response and the others are revisits that refer to
@@ -73,7 +75,9 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = 65_536, id_c
     prints = pages.select("id", F.octet_length("payload").alias("n"), F.sha2("payload", 256).alias("digest")).where(
         f"n >= {least_revisit}")
     first = prints.groupBy("digest").agg(F.min("id").alias("first"))
-    revisits = (prints.join(first, "digest").where("id <> first").select("id", "digest", "first").distinct())
+    revisits = cut_lineage(prints.join(first, "digest").where("id <> first").select("id", "digest", "first").distinct())
+    if revisits.count() <= BROADCAST_REVISITS:
+        revisits = F.broadcast(revisits)
     planned = (pages.withColumn("digest", F.sha2("payload", 256)).alias("p")
                .join(revisits.alias("r"), F.expr("p.id = r.id and p.digest = r.digest"), "left")
                .select(F.col("p.id").cast("string").alias("id"), "p.url", "p.payload", "p.digest",
@@ -85,7 +89,7 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = 65_536, id_c
                 yield pd.DataFrame({"record": list(_page_records(page, segment_bytes))})
 
     (planned.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", BLANK).text(path))
+     .write.option("lineSep", BLANK).option("compression", "gzip").text(path))
 
 
 def _page_records(page, segment_bytes: int) -> Iterator[bytes]:
