@@ -39,14 +39,9 @@ def _winners(held: DataFrame) -> DataFrame:
     best rows only, so a key with very many versions isn't gathered.
     """
     w = Window.partitionBy(_KEY).orderBy(F.desc_nulls_last(_RANK))
-    best = held.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
-    one = best.where(~F.col(_WHOLE)).dropDuplicates([_KEY])
-    return one.unionByName(best.where(_WHOLE).dropDuplicates()) if _holds_groups(held) else one
-
-
-def _holds_groups(held: DataFrame) -> bool:
-    first = held.select(_WHOLE).first()
-    return bool(first and first[0])
+    best = held.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1)
+    return (best.withColumn("_n", F.row_number().over(w)).where(F.col(_WHOLE) | (F.col("_n") == 1))
+            .drop("_r", "_n").dropDuplicates())
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
