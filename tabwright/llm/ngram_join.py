@@ -275,39 +275,40 @@ def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
             return groups
 
 
-def _delegates(labelled: DataFrame, each: int = 3) -> DataFrame:
-    """A few sets of each n-gram, by hash: mostly the same ones for all n-grams of a group."""
+def _delegates(labelled: DataFrame) -> DataFrame:
+    """A few sets of each n-gram: mostly the same ones for all n-grams of a group.
+
+    Edits leave rare n-grams, which stand first.  So where a group's common n-gram
+    stands earliest, the set has the fewest edits and is the likeliest to be
+    similar to the others.  One more is chosen by hash.
+    """
     row = F.struct("key", "n", "at", "tail", "label")
-    chosen = [F.min_by(row, F.xxhash64("key", F.lit(i))).alias(f"d{i}") for i in range(each)]
-    split = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"), *chosen)
-    return (split.where("low <> high").select("token", F.explode(F.array_distinct(F.array(*(f"d{i}" for i in range(each))))).alias("d"))
+    split = labelled.groupBy("token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.min_by(row, F.struct("at", "key")).alias("central"), F.min_by(row, F.struct(-F.col("n"), "at", "key")).alias("longest"),
+        F.min_by(row, F.xxhash64("key")).alias("any"))
+    return (split.where("low <> high").select("token", F.explode(F.array_distinct(F.array("central", "longest", "any"))).alias("d"))
             .select("token", "d.*"))
 
 
 def _meet(few: DataFrame, all_rows: DataFrame, percent: int, once: str = "true") -> DataFrame:
     """Pairs of sets from both tables, not yet connected, that may still be similar enough.
 
-    A pair is looked at once, with its first common n-gram and the number of
-    those in both prefixes.  In sets of n and m n-grams that overlap in ``need``
-    of them, the k-th common one stands at place n - need + k or before, so a
-    prefix that reaches further must hold more than one.
+    Sets of n and m n-grams must overlap in ``need`` of them, so their first common
+    one stands at place n - need or before in one set and m - need or before in the
+    other (positional filter), and what follows it must still hold need - 1 common ones
+    (suffix filter: n-grams are counted by the last bits of their hash, and each
+    difference of these counts is one that is not common).  Later common n-grams may fail
+    both, so every row is held against them before it leaves the join.
     """
     x, y = few.alias("x"), all_rows.alias("y")
-    short_enough = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    met = (x.join(y, F.expr(f"x.token = y.token and x.label <> y.label and {short_enough} and ({once})"))
-           .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"),
-                   F.when(F.col("x.key") < F.col("y.key"), F.struct("x.at", "x.n", "x.tail", F.struct("y.at", "y.n", "y.tail").alias("o")))
-                   .otherwise(F.struct("y.at", "y.n", "y.tail", F.struct("x.at", "x.n", "x.tail").alias("o"))).alias("f"))
-           .groupBy("a", "b").agg(F.count("*").alias("common"), F.min("f").alias("f"))
-           .select("a", "b", "common", F.expr("f.n").alias("n"), F.expr("f.o.n").alias("m"),
-                   F.expr("f.n - f.at - 1").alias("after_n"), F.expr("f.o.n - f.o.at - 1").alias("after_m"),
-                   F.expr("f.tail").alias("tail_n"), F.expr("f.o.tail").alias("tail_m"))
-           .withColumn("need", F.expr(f"ceil({percent} * (n + m) / {100 + percent})")))
-    in_prefix = [f"({s} - ceil({percent} * {s} / 100) + 1 - ({s} - need))" for s in ("n", "m")]
-    apart = " + ".join(f"abs((shiftright(tail_n, {15 * q}) & 32767) - (shiftright(tail_m, {15 * q}) & 32767))"
+    need = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
+    apart = " + ".join(f"abs((shiftright(x.tail, {15 * q}) & 32767) - (shiftright(y.tail, {15 * q}) & 32767))"
                        for q in range(4))
-    return met.where(f"common >= least({', '.join(in_prefix)})").where(
-        f"1 + least(after_n, after_m) >= need and {apart} <= after_n + after_m - 2 * (need - 1)").select("a", "b")
+    similar = (f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and x.at <= x.n - {need} and y.at <= y.n - {need}"
+               f" and {apart} <= x.n - x.at + y.n - y.at - 2 * {need}")
+    return (x.join(y, F.expr(f"x.token = y.token and x.label <> y.label and ({once}) and {similar}"))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
 
 
 def _verify(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
