@@ -261,7 +261,7 @@ def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
         last = still_open <= 4 * n or (open_before is not None and still_open > 0.8 * open_before)
         open_before = still_open
         if last:  # everything that is still open, however much it is
-            main = tokens.select("token", F.col("most.label").alias("main"))
+            main = tokens.where("m > most.m").select("token", F.col("most.label").alias("main"))
             sides = labelled.join(main, "token").withColumn("outside", F.col("label") != F.col("main"))
             pairs = _meet(sides.where("outside"), sides, percent, "not y.outside or x.key < y.key")
         else:
@@ -271,6 +271,7 @@ def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
         links = cut_lineage(found if links is None else links.union(found))
         groups = cut_lineage(connected_components(links, "a", "b"))
         release(labelled)
+        release(pairs)
         if last:
             return groups
 
@@ -280,15 +281,15 @@ def _delegates(labelled: DataFrame) -> DataFrame:
 
     Edits leave rare n-grams, which stand first.  So where a group's common n-gram
     stands earliest, the set has the fewest edits and is the likeliest to be
-    similar to the others.  One more is chosen by hash.
+    similar to the others.  One more is chosen by its key, a hash.
     """
-    row = F.struct("key", "n", "at", "tail", "label")
     split = labelled.groupBy("token").agg(
         F.min("label").alias("low"), F.max("label").alias("high"),
-        F.min_by(row, F.struct("at", "key")).alias("central"), F.min_by(row, F.struct(-F.col("n"), "at", "key")).alias("longest"),
-        F.min_by(row, F.xxhash64("key")).alias("any"))
-    return (split.where("low <> high").select("token", F.explode(F.array_distinct(F.array("central", "longest", "any"))).alias("d"))
-            .select("token", "d.*"))
+        F.min(F.struct("at", "key", "n", "tail", "label")).alias("central"),
+        F.min(F.struct("key", "at", "n", "tail", "label")).alias("any"))
+    any_row = F.expr("named_struct('at', any.at, 'key', any.key, 'n', any.n, 'tail', any.tail, 'label', any.label)")
+    return (split.where("low <> high")
+            .select("token", F.explode(F.array_distinct(F.array("central", any_row))).alias("d")).select("token", "d.*"))
 
 
 def _meet(few: DataFrame, all_rows: DataFrame, percent: int, once: str = "true") -> DataFrame:
