@@ -50,18 +50,19 @@ def attach_by_position(df: DataFrame, labels: DataFrame, group: str, order: str,
                        position: str, value: str) -> DataFrame:
     """Give the i-th row of each group (by ``order``) the label at position i (1-based).
 
-    Groups missing from ``labels`` are left out.  A group whose row count
-    differs from its label count fails the job with an error naming it.
+    Groups missing from ``labels`` are left out, and so are labels without a
+    group.  A group whose row count differs from its label count, one with
+    labels but no rows included, fails the job with an error naming it.
     """
     by_group = Window.partitionBy(col(group))
     ranked = df.withColumns({"_pos": F.row_number().over(by_group.orderBy(col(order))),
                              "_rows": F.count(F.lit(1)).over(by_group)})
-    lab = labels.select(col(group), col(position).alias("_pos"), col(value),
+    lab = labels.where(col(group).isNotNull()).select(col(group), col(position).alias("_pos"), col(value),
                         F.count(F.lit(1)).over(Window.partitionBy(col(group))).alias("_labels"))
-    # Both sides number their rows from 1, so any group on both sides meets
-    # at position 1 and a count mismatch always reaches the check.
-    out = ranked.join(lab, [group, "_pos"], "inner")
-    ok = F.when(F.col("_rows") != F.col("_labels"),
+    # Every label is kept up to the check.  Both sides number their rows from 1,
+    # so a group with rows meets its labels at position 1 at least.
+    out = ranked.join(lab, [group, "_pos"], "right")
+    ok = F.when(F.coalesce("_rows", F.lit(0)) != F.col("_labels"),
                 F.raise_error(F.concat(F.lit("row and label counts differ for group "),
                                        col(group).cast("string")))).otherwise(F.lit(True))
     return out.where(ok).drop("_pos", "_rows", "_labels")

@@ -189,12 +189,9 @@ def build_body_type_summary(typed: DataFrame) -> DataFrame:
 
 def build_page_latest(pages: DataFrame) -> DataFrame:
     """Latest fetch of each URL (ties: largest page_id) and the number of fetches."""
-    p = pages.select("url", "page_id", "fetched_at")
-    w = Window.partitionBy("url")
-    ranked = p.withColumns({
-        "fetches": F.count(F.lit(1)).over(w),
-        "_rn": F.row_number().over(w.orderBy(F.desc("fetched_at"), F.desc("page_id")))})
-    return ranked.where(F.col("_rn") == 1).select("url", "page_id", "fetched_at", "fetches")
+    latest = F.max(F.struct("fetched_at", "page_id")).alias("latest")
+    return (pages.groupBy("url").agg(latest, F.count(F.lit(1)).alias("fetches"))
+            .select("url", "latest.page_id", "latest.fetched_at", "fetches"))
 
 
 def fact_page_latest_query(spark: SparkSession, root: str) -> DataFrame:

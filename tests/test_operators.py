@@ -217,9 +217,11 @@ def test_attach_by_position_checks_counts(spark):
     bodies = spark.createDataFrame([(1, 3), (1, 1), (2, 1)], "page long, idx long")
     labels = spark.createDataFrame([(1, 1, "x"), (1, 2, "y"), (2, 1, "z"), (2, 2, "w")],
                                    "page long, pos long, t string")
-    with pytest.raises(Exception):
-        joins.attach_by_position(bodies, labels, "page", "idx", "pos", "t").collect()
-    ok = labels.where("page = 1")
+    no_rows = spark.createDataFrame([(3, 1, "x")], "page long, pos long, t string")
+    for wrong, page in ((labels, 2), (no_rows, 3)):
+        with pytest.raises(Exception, match=f"counts differ for group {page}"):
+            joins.attach_by_position(bodies, wrong, "page", "idx", "pos", "t").collect()
+    ok = labels.where("page = 1").union(no_rows.selectExpr("cast(null as long)", "pos", "t"))
     got = sorted(map(tuple, joins.attach_by_position(bodies, ok, "page", "idx", "pos", "t")
                      .select("page", "idx", "t").collect()))
     assert got == [(1, 1, "x"), (1, 3, "y")]
