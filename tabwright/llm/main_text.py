@@ -24,11 +24,13 @@ from tabwright.runtime import cut_lineage
 #: Elements that never hold an article's text.
 ASIDE = frozenset("aside button canvas dialog footer form head header iframe menu nav noscript object script select "
                   "style svg template textarea title".split())
-#: Words in class, id and role that mark the same.
+#: Classes, ids and roles that mark the same, also as the first part of a longer name (``comments-list``).
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies disqus footer header menu modal nav navbar "
                         "navigation newsletter notice pagination popup promo promoted related replies search share "
                         "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold the content whatever their classes tell about the page (``has-sidebar``, ``comments-open``).
+CONTENT = frozenset("html body main article".split())
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer "
                    "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol option p pre section summary table tbody td "
@@ -93,7 +95,8 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             if at is not None and not inside:
                 close(at)
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(token[4])).lower()
-        aside = tag in ASIDE or bool(ASIDE_WORDS.intersection(re.split(r"[^a-z]+", marks)))
+        aside = tag in ASIDE or tag not in CONTENT and any(
+            re.split(r"[^a-z]", name, maxsplit=1)[0] in ASIDE_WORDS for name in marks.split())
         outer = stack[-1] if stack else ("", "", False)
         if tag in BLOCKS or aside:
             end_block()

@@ -86,6 +86,13 @@ def test_main_text_of_one_page():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_classes_that_only_mention_an_aside_keep_the_text():
+    page = ("<html class=no-comments><body class='comments-open has-sidebar'><article class='post no-comments'><p>Story"
+            "<div class=with-sidebar><p>goes on</div><div class='post-end comments-list'><p>nice</div>"
+            "<div id=sidebar><p>links</div></article></body></html>")
+    assert main_text.main_text(page) == "Story\ngoes on"
+
+
 def test_template_branches_of_a_site_are_removed(spark):
     def page(i):
         return (f"<body><div class=box><p>All rights with us</p></div><div class=text><p>Story {i} goes on</p>"
