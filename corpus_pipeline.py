@@ -8,6 +8,7 @@ but the last return documents with their own columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.io import read_table
 from tabwright.llm.decontaminate import remove_contamination
@@ -43,8 +44,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packed token-id matrices, with the documents that each holds."""
-    return pack_tokens(docs, default_ranks())
+    """Packed token-id matrices, with the documents that each holds.
+
+    Spark reads a table's files in the order of their sizes, so the rows are first
+    put back into the order in which they were written.  ``sequence`` orders the
+    matrices in the same way; its numbers have gaps.
+    """
+    written = (docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+               .repartitionByRange("file", "row").sortWithinPartitions("file", "row"))
+    return pack_tokens(written, default_ranks()).withColumn("sequence", F.monotonically_increasing_id())
 
 
 STAGES = [
