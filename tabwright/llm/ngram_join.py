@@ -117,6 +117,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     component_id the smallest id of the group.  Null, empty and blank texts have
     no n-grams and are alone.
     """
+    placed = _placed(documents, id_col, text_col, length, percent)
+    first = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("first"))
+    return (placed.join(first, "component", "left")
+            .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
+                    F.coalesce("first", "id").alias("component_id")))
+
+
+def _placed(documents: DataFrame, id_col: str, text_col: str, length: int = 5, percent: int = 75) -> DataFrame:
+    """(id, print, n, component) of every row: its text's hash, its set's size and its group, null without words."""
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     read = cut_lineage(_read_sets(docs, length))
     sets = read.where("slice is null").select("id", "print", "n", "key")
@@ -126,12 +135,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         return _verify(pairs, _whole_sets(docs, sets, pairs, length), percent)
 
     groups = _groups_of_sets(postings, verify, percent)
-    placed = (sets.join(groups, sets["key"] == groups["node"], "left")
-              .select("id", "n", F.coalesce("component", "key").alias("component")))
-    first = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("first"))
-    return (placed.join(first, "component", "left")
-            .select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-                    F.coalesce("first", "id").alias("component_id")))
+    return (sets.join(groups, sets["key"] == groups["node"], "left")
+            .select("id", "print", "n", F.coalesce("component", "key").alias("component")))
 
 
 def _read_sets(docs: DataFrame, length: int) -> DataFrame:
@@ -322,14 +327,27 @@ def _verify(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, columns as they are.
+    """One row of each near-duplicate group, with the group's smallest id, columns as they are.
 
-    Documents without words are no duplicates and all stay; so does one row of
-    those that repeat a kept id.
+    Rows that repeat an id are judged by their own text.  Documents without words
+    are no duplicates and all stay.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, **options)
-    gone = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct()
-    return documents.join(gone, documents[id_col] == gone["_gone"], "left_anti")
+    # Rows that repeat an id have texts of their own, so the text's hash is part of the key.
+    texts = cut_lineage(_placed(documents, id_col, text_col, **options).where("component is not null")
+                        .groupBy("component", F.col("id").alias("_id"), F.col("print").alias("_print"))
+                        .agg(F.count("*").alias("copies")))
+    first = texts.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_print")).alias("first"))
+    kept = F.expr("_id <=> first._id and _print = first._print")
+    crowded = cut_lineage(texts.join(first, "component").withColumn("kept", kept).where("not kept or copies > 1")
+                          .select("_id", "_print", "kept"))
+    same = documents[id_col].eqNullSafe(crowded["_id"]) & (F.xxhash64(documents[text_col]) == crowded["_print"])
+    alone = documents.join(crowded, same, "left_anti")
+    repeated = crowded.where("kept")
+    if repeated.isEmpty():
+        return alone
+    one_each = (documents.join(repeated, same, "left_semi").withColumn("_print", F.xxhash64(text_col))
+                .dropDuplicates([id_col, "_print"]).drop("_print"))
+    return alone.union(one_each)
 
 
 def document_groups_query(spark: SparkSession, root: str) -> DataFrame:

@@ -83,6 +83,17 @@ def test_near_duplicates_match_all_pairs(spark, prose):
     assert ngram_join.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark, prose):
+    near = prose[0] + " end"
+    docs = texts(spark, (1, prose[0]), (2, prose[1]), (2, prose[1]), (3, near), (3, prose[2]), (4, prose[3]), (4, prose[3] + " end"),
+                 (5, None), (5, None), (None, prose[1]), (None, prose[4]), (None, prose[4]))
+    kept = ngram_join.keep_one_per_group(docs)
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    fours = [row for row in got if row[0] == 4]
+    assert len(fours) == 1 and kept.columns == docs.columns
+    assert got == sorted([(1, prose[0]), (2, prose[1]), (3, prose[2]), *fours, (5, None), (5, None), (None, prose[4])], key=str)
+
+
 def test_shingles_do_not_depend_on_slices(monkeypatch):
     text = "Some words  here,\n and Ümlauts 😀 more " * 50
     whole = ngram_join.Shingler(5)(text)
