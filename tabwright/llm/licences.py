@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,26 @@ from tabwright.llm.words import alnum_words
 #: Short names that are always reported, with their labels.
 NAMED = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Terms that a Creative Commons licence may add to attribution, as they are spelled in its long name.
+CC_TERMS = {"nc": ["NonCommercial", "Non Commercial"], "sa": ["ShareAlike", "Share Alike"],
+            "nd": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"]}
+
+
+def creative_commons() -> list[tuple[str, str, list[str]]]:
+    """Templates of the attribution licences' short and long names, with all their terms."""
+    out = []
+    for short in ("CC BY", "Creative Commons BY"):
+        # "cc by" may be ordinary words, so without terms it takes a version or "under" to be a licence.
+        for text in [f"under {short}", f"under a {short}", f"under the {short}",
+                     *(f"{short} {version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0"))]:
+            out.append(("cc-by", text, [text, short]))
+    for terms in (["nc"], ["sa"], ["nd"], ["nc", "sa"], ["nc", "nd"]):
+        names = [" ".join([short, *terms]) for short in ("CC BY", "Creative Commons BY")]
+        names += [" ".join(["Creative Commons Attribution", *spelled]) for spelled in product(*(CC_TERMS[t] for t in terms))]
+        out += [("-".join(["cc-by", *terms]), name, [name]) for name in names]
+    return out
+
+
 #: Standard notices: label, opening words of the notice, phrases that it must hold.
 TEMPLATES = [
     ("mit", "released under the MIT License", ["mit license"]),
@@ -43,6 +64,7 @@ TEMPLATES = [
      ["redistribution and use in source and binary forms", "following conditions are met"]),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
      ["creative commons attribution"]),
+    *creative_commons(),
     ("unlicense", "This is free and unencumbered software released into the public domain",
      ["free and unencumbered software"]),
 ]
@@ -76,16 +98,27 @@ class TemplateIndex:
             self.weight.append(sum(idf.get(w, 0.0) for w in words))
             for q, w in enumerate(words):
                 self.postings[w].append((t, q))
+        self.needed = [frozenset(w for phrase in phrases for w in phrase) for phrases in self.phrases]
+        every = {(label, tuple(p)) for label, phrases in zip(self.labels, self.phrases) for p in phrases}
+        self.longer = {(label, p): [list(q) for other, q in every if other != label and len(q) > len(p) and q[:len(p)] == p]
+                       for label, p in every}
+
+    def _stands(self, words: list[bytes], t: int, phrase: list[bytes], low: int, high: int) -> bool:
+        """Whether a template's phrase is there and not just the beginning of another licence's longer one."""
+        longer = self.longer[self.labels[t], tuple(phrase)]
+        return any(all(words[at:at + len(q)] != q for q in longer) for at in _places(words, phrase, low, high))
 
     def matches(self, words: list[bytes], rarest: int, share: float) -> list[tuple[str, float, int, int]]:
         """(label, score, first word, last word) of every notice in a text."""
-        known = set(words).intersection(self.postings)
-        if not known:
+        present = set(words)
+        possible = {t for t, needed in enumerate(self.needed) if needed <= present}
+        if not possible:
             return []
+        known = present.intersection(self.postings)
         # Every template is looked up by its own rarest words that the text has, whatever else the text holds.
         rare: dict[int, list[bytes]] = defaultdict(list)
         for w in sorted(known, key=lambda w: (-self.idf.get(w, 0.0), w)):
-            for t in {t for t, _ in self.postings[w]}:
+            for t in possible.intersection(t for t, _ in self.postings[w]):
                 if len(rare[t]) < rarest:
                     rare[t].append(w)
         looked_up = set().union(*rare.values())
@@ -101,7 +134,7 @@ class TemplateIndex:
                 if n < min(3, len(chosen)) or n < 2:
                     continue
                 low, high = max(0, shift - 3), min(len(words), shift + self.lengths[t] + 3)
-                if all(_places(words, phrase, low, high) for phrase in self.phrases[t]):
+                if all(self._stands(words, t, phrase, low, high) for phrase in self.phrases[t]):
                     found = sum(self.idf.get(words[shift + q], 0.0) for q, w in self._words(t)
                                 if 0 <= shift + q < len(words) and words[shift + q] == w)
                     score = found / (self.weight[t] or 1.0)
@@ -137,6 +170,8 @@ def scan_licences(documents: DataFrame, templates: list | None = None, rarest: i
 
     A notice counts when ``share`` of its template's weight (its words' inverse
     document frequencies) stands in place and all its mandatory phrases are there.
+    A phrase that another licence's phrase continues does not count where the
+    longer one stands: "CC BY-NC" is no "CC BY".
 
     Returns one row per input row: (id, n_words, n_base, first_word, last_word,
     base_labels, labels, score, notices).  The base columns cover the plain

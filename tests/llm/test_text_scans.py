@@ -129,6 +129,20 @@ def test_licences(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_creative_commons_terms_are_told_apart(spark):
+    long = "This work is licensed under a Creative Commons Attribution{} International License"
+    cases = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY 4.0.": "cc-by", "text (CC-BY-SA)": "cc-by-sa",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd", "please cc by noon": "", long.format(" 4.0"): "cc-by",
+        long.format("-NonCommercial 4.0"): "cc-by-nc", long.format("-ShareAlike 4.0"): "cc-by-sa",
+        long.format("-NoDerivatives 4.0"): "cc-by-nd", long.format("-NonCommercial-ShareAlike 4.0"): "cc-by-nc-sa",
+        "Creative Commons Attribution-Noncommercial-No Derivative Works 3.0 Unported": "cc-by-nc-nd",
+        "Text under CC BY-NC, all of the images under CC BY": "cc-by,cc-by-nc"}
+    docs = texts(spark, *enumerate([*cases, *["other words"] * 50]))
+    got = {r.doc_id: r.labels for r in licences.scan_licences(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+
+
 def test_language_on_held_out_documents(spark, data_root):
     guessed = language.document_language_query(spark, os.path.join(data_root, "sf0.01")).where("held_out")
     known = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
