@@ -54,15 +54,15 @@ def nearest_by_cosine(vectors: DataFrame, is_query: str, k: int = 5, tables: int
 
     Returns (query_id, rank, id, score): score is the cosine in double precision
     of the vectors as given, ranks go from 1, ties to the smaller id.  Vectors
-    that are null or zero, hold a null or non-finite component or have another
-    length than the longest take no part.  Rows that repeat an id are one row.
+    that are null or zero or hold a null or non-finite component take no part.
+    Vectors are compared with those of their own length only.  Rows that repeat
+    an id are one row.
     """
     v = F.col("v")
     valid = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                             F.expr(is_query).alias("asks"))
              .where(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)))
-    size = valid.agg(F.max(F.size("v"))).first()[0] or 0
-    valid = valid.where(F.size("v") == size).dropDuplicates(["id"])
+    valid = valid.dropDuplicates(["id"])
     same = Window.partitionBy("v").orderBy("id")
     index = cut_lineage(_hashed(valid.withColumn("r", F.row_number().over(same)).where(f"r <= {k + 1}").drop("r", "asks"), tables, 1))
     queries = valid.where("asks").select("id", "v")
@@ -70,8 +70,9 @@ def nearest_by_cosine(vectors: DataFrame, is_query: str, k: int = 5, tables: int
     enough = found.groupBy("query_id").count().where(f"count >= {k}")
     short = queries.join(enough, queries["id"] == enough["query_id"], "left_anti")
     if short.limit(1).count():
-        everywhere = short.select("id", "v", F.lit(0).alias("table"), F.explode(F.sequence(
-            F.lit(0), F.lit(2 * (1 << max(1, (size - 1).bit_length())) - 1))).alias("bucket"))
+        last_axis = F.expr("shiftleft(2, int(length(bin(size(v) - 1)))) - 1")
+        everywhere = short.select("id", "v", F.size("v").alias("size"), F.lit(0).alias("table"),
+                                  F.explode(F.sequence(F.lit(0), last_axis)).alias("bucket"))
         found = found.union(_search(index.where("table = 0"), everywhere, k, block_rows)).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(f"rank <= {k}")
@@ -82,20 +83,21 @@ def _hashed(rows: DataFrame, tables: int, most: int) -> DataFrame:
     """Each row once for every table and each of its ``most`` nearest axes there."""
     def hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.stack(batch["v"].to_numpy())
-            for table in range(tables):
-                axes = nearest_axes(x / np.linalg.norm(x, axis=1, keepdims=True), table, most)
-                for probe in axes.T:
-                    yield pd.DataFrame({"id": batch["id"], "v": batch["v"], "table": table, "bucket": probe})
+            for size, part in batch.groupby(batch["v"].map(len)):
+                x = np.stack(part["v"].to_numpy())
+                for table in range(tables):
+                    axes = nearest_axes(x / np.linalg.norm(x, axis=1, keepdims=True), table, most)
+                    for probe in axes.T:
+                        yield pd.DataFrame({"id": part["id"], "v": part["v"], "size": size, "table": table, "bucket": probe})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "v").mapInPandas(hash_rows, f"id {kind}, v array<double>, table int, bucket int")
+    return rows.select("id", "v").mapInPandas(hash_rows, f"id {kind}, v array<double>, size int, table int, bucket int")
 
 
 def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
     """The best ``k`` rows of each block for each of its queries: (query_id, id, score), without repeats."""
     queries = cut_lineage(queries)
-    largest = [max(1, -(-(t.groupBy("table", "bucket").count().agg(F.max("count")).first()[0] or 1) // block_rows))
+    largest = [max(1, -(-(t.groupBy("size", "table", "bucket").count().agg(F.max("count")).first()[0] or 1) // block_rows))
                for t in (index, queries)]
     # Every block of rows meets every block of queries of the same bucket.
     rows_in = index.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(largest[0])).cast("int")).withColumn(
@@ -119,7 +121,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int) -> Da
                 out.append(pd.DataFrame({"query_id": query, "id": ids[chosen][order], "score": score[order]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
-    keys, kind = ["table", "bucket", "part", "ask"], index.schema["id"].dataType.simpleString()
+    keys, kind = ["size", "table", "bucket", "part", "ask"], index.schema["id"].dataType.simpleString()
     return (rows_in.groupBy(*keys).cogroup(asked.groupBy(*keys))
             .applyInPandas(rank, f"query_id {kind}, id {kind}, score double")
             .groupBy("query_id", "id").agg(F.max("score").alias("score")))

@@ -127,3 +127,10 @@ def test_few_vectors_return_all_candidates(spark):
     rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 2.0])]
     got = neighbours.nearest_by_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id = 0").collect()
     assert [(r.rank, r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank)] == [(1, 2, 0.0), (2, 1, -1.0)]
+
+
+def test_vectors_of_another_length_do_not_displace_the_rest(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(8)] + [(8, [1.0, 2.0, 3.0]), (9, [1.0, 2.0, 4.0]), (10, [1.0] * 5)]
+    got = neighbours.nearest_by_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                       "vec_id in (0, 8, 10)", k=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (8, 1, 9)]
