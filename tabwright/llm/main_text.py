@@ -44,9 +44,8 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea
                    r"|<(/?)([a-z][a-z0-9-]*)([^<>]*)>|<[!?/][^<>]*>|[^<]+|<", re.I | re.S)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
-#: Branches with no node above this importance are taken out, on sites of this many different pages or more.
+#: Branches with no node above this importance are taken out.
 LEAST_IMPORTANCE = 0.2
-LEAST_PAGES = 5
 
 
 def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
@@ -121,7 +120,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
     ``pages`` has host and html.  For a path, a text or a sequence of children
     found on c of the host's m different pages has entropy log c / log m; one less
     the mean entropy of its texts, or of its sequences, is the path's importance,
-    whichever is more.  Copies of a page count once.
+    whichever is more.  Copies of a page count once; a single page has nothing to
+    be compared with, so its host has no row.
     """
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,7 +140,7 @@ def low_branches(pages: DataFrame) -> DataFrame:
             .select("host", "print", "path", F.left("feature", F.lit(1)).alias("kind"), F.xxhash64("feature").alias("feature"))
             .distinct())
     counted = cut_lineage(seen.groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("c")))
-    m = counted.where("path = '' and kind = 'c'").groupBy("host").agg(F.sum("c").alias("m")).where(f"m >= {LEAST_PAGES}")
+    m = counted.where("path = '' and kind = 'c'").groupBy("host").agg(F.sum("c").alias("m")).where("m > 1")
     importance = (counted.groupBy("host", "path", "kind").agg(F.avg(F.log("c")).alias("h")).join(m, "host")
                   .groupBy("host", "path").agg(F.max(1 - F.col("h") / F.log("m")).alias("importance")))
     parts = F.split("path", "/")

@@ -104,6 +104,13 @@ def test_template_branches_of_a_site_are_removed(spark):
     assert got[9].startswith("All rights with us") and got[10] == ""
 
 
+def test_two_pages_are_enough_to_know_a_template(spark):
+    rows = [(i, "https://a.example/", f"<div class=box><p>All rights with us</div><div class=text><p>Story {i} goes on and on</div>")
+            for i in range(2)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {"Story 0 goes on and on", "Story 1 goes on and on"}
+
+
 @pytest.mark.parametrize("block_rows", [8192, 20])
 def test_neighbours_against_all_pairs(spark, block_rows):
     random_numbers = np.random.default_rng(2)
