@@ -22,6 +22,24 @@ def filter_expression(df: DataFrame, *predicates: str) -> DataFrame:
     return df
 
 
+def filter_funnel(df: DataFrame, group: str, predicates: Sequence[str]) -> DataFrame:
+    """How many rows of each group survive a chain of Spark SQL predicates, step by step.
+
+    Each predicate applies to what the ones before it left; a null result counts as
+    false.  Returns (group, step, predicate, remaining), step 0 counting all rows under a
+    null predicate.  One aggregation answers all steps, so the rows are read once.
+    """
+    left, counts = F.lit(True), []
+    for step, predicate in enumerate([None, *predicates]):
+        if predicate is not None:
+            left = left & F.coalesce(F.expr(predicate), F.lit(False))
+        counts.append(F.count_if(left).alias(f"_{step}"))
+    steps = F.array(*(F.struct(F.lit(step).alias("step"), F.lit(predicate).cast("string").alias("predicate"),
+                               F.col(f"_{step}").alias("remaining"))
+                      for step, predicate in enumerate([None, *predicates])))
+    return df.groupBy(col(group)).agg(*counts).select(col(group), F.inline(steps))
+
+
 def filter_not_null(df: DataFrame, name: str) -> DataFrame:
     """Keep rows where the column is present (not null and not NaN)."""
     c = col(name)

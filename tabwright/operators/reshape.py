@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
 
 from tabwright.operators.columns import col
 
@@ -14,14 +15,23 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
          var_name: str = "variable", value_name: str = "value") -> DataFrame:
     """Wide to long, keeping missing values; one output row per input row and value column.
 
-    Value columns of different types are cast to their widest common type, so
-    the unpivot is a shuffle-free ``Expand``.
+    Numbers of different types are cast to their widest common type.  Columns that
+    have no type in common, such as numbers and texts, share a ``variant`` column, in
+    which every value keeps its own type (see ``variant_get``).  Either way the
+    unpivot is a shuffle-free ``Expand``.
     """
-    types = dict(df.dtypes)
-    target = df.select(F.coalesce(*values).alias("v")).dtypes[0][1]
-    if any(types[v] != target for v in values):
-        df = df.withColumns({v: col(v).cast(target) for v in values})
-    return df.unpivot(list(ids), list(values), var_name, value_name)
+    types = {v: df.schema[v].dataType for v in values}
+    if len(set(types.values())) > 1:
+        if all(isinstance(t, NumericType) for t in types.values()):
+            target = df.select(F.coalesce(*(col(v) for v in values)).alias("v")).dtypes[0][1]
+            df = df.withColumns({v: col(v).cast(target) for v in values})
+        else:
+            df = df.withColumns({v: _as_variant(col(v), t) for v, t in types.items()})
+    return df.unpivot([col(i) for i in ids], [col(v) for v in values], var_name, value_name)
+
+
+def _as_variant(c: Column, kind: DataType) -> Column:
+    return F.to_variant_object(c) if isinstance(kind, (ArrayType, MapType, StructType)) else c.cast("variant")
 
 
 def pivot(df: DataFrame, index: Sequence[str], column: str, value: str,

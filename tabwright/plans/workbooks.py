@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.io import read_table
@@ -37,14 +37,16 @@ def workbook_duplicate_files_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _varlist_rows(cells: DataFrame) -> DataFrame:
-    ok = cells.where(F.col("reason").isNull() & F.col("value").isNotNull())
-    header_row = ok.groupBy("book_id").agg(F.min("row_number").alias("_hdr"))
-    header = (ok.join(header_row, "book_id")
-              .where(F.col("row_number") == F.col("_hdr"))
-              .select("book_id", "col_idx", F.col("value").alias("_label")))
-    body = ok.join(header_row, "book_id").where(F.col("row_number") > F.col("_hdr"))
-    labelled = body.join(header, ["book_id", "col_idx"], "inner")
-    wide = labelled.groupBy("book_id", "file_name", "row_number").agg(
+    """Typed rows below each sheet's header, with every row that has a filled cell, labelled or not.
+
+    Each cell finds its column's label by windows over one exchange on the workbook,
+    so the files are parsed once.
+    """
+    filled = cells.where(F.col("reason").isNull() & F.col("value").isNotNull()).repartition("book_id")
+    header = F.min("row_number").over(Window.partitionBy("book_id"))
+    label = F.max(F.when(F.col("row_number") == F.col("_header"), F.col("value"))).over(Window.partitionBy("book_id", "col_idx"))
+    body = filled.withColumn("_header", header).withColumn("_label", label).where(F.col("row_number") > F.col("_header"))
+    wide = body.groupBy("book_id", "file_name", "row_number").agg(
         *[F.max(F.when(F.col("_label") == h, F.col("value"))).alias(h) for h in VARLIST_HEADERS])
     casts = {h: F.col(h).try_cast("double").try_cast("bigint") for h in VARLIST_INTEGERS}
     return wide.withColumns(casts).select("book_id", "file_name", "row_number", *VARLIST_HEADERS)

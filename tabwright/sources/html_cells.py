@@ -25,36 +25,50 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\t\n\r\f />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S)
-_COLSPAN = re.compile(r"""(?:^|[\s/])colspan\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.I)
+_SPANS = {kind: re.compile(r"""(?:^|[\s/])%s\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""" % kind, re.I)
+          for kind in ("colspan", "rowspan")}
+# HTML's limits: a wider or taller cell counts as one of this size.
+_MOST = {"colspan": 1000, "rowspan": 65534}
+# Parts of a table that no cell reaches out of.
+_ROW_GROUPS = ("thead", "tbody", "tfoot")
 # Elements whose content is raw text, never markup.
 _RAW_TEXT = ("script", "style")
 _RAW_END = {tag: re.compile(r"</%s\s*>" % tag, re.I) for tag in _RAW_TEXT}
 
 
-def _span(attrs: str) -> int:
-    """Column span from a tag's attribute text; 1 when absent or not a positive number."""
-    m = _COLSPAN.search(attrs)
+def _span(attrs: str, kind: str) -> int:
+    """A span from a tag's attribute text; 1 when absent or not a positive number.
+
+    A row span of 0 reaches to the end of the row group.
+    """
+    m = _SPANS[kind].search(attrs)
     if not m:
         return 1
     v = next(g for g in m.groups() if g is not None)
     try:
-        return max(1, int(html.unescape(v).strip()))
+        span = int(html.unescape(v).strip())
     except ValueError:
         return 1
+    if span == 0 and kind == "rowspan":
+        return _MOST[kind]
+    return min(max(1, span), _MOST[kind])
 
 
 def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
     """Cells (table_idx, row_idx, col_idx, value) of all tables of one page, in document order.
 
     Tables are numbered in the order they open, nested ones included; a cell
-    before the first ``tr`` is in row 0. Column positions expand ``colspan``;
+    before the first ``tr`` is in row 0. Positions expand ``colspan`` and ``rowspan``:
+    a cell fills all that it covers, and later cells of a row move past those
+    that reach down into it;
     text of nested tags is joined without separators; entities are decoded;
     surrounding white space (including no-break space) is trimmed and an
     empty cell is null. Unclosed cells, rows and tables end with the page.
     """
     cells: list[tuple[int, int, int, str | None]] = []
-    # Open tables, innermost last: [table_idx, row_idx, col_idx, open cell].
-    # An open cell is [span, text pieces].
+    # Open tables, innermost last: [table_idx, row_idx, col_idx, open cell, held].
+    # An open cell is [column span, text pieces, row span]; ``held`` maps a column to
+    # the last row and the value of the cell that reaches down in it.
     stack: list[list] = []
     tables = 0
 
@@ -71,10 +85,25 @@ def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
         text = text.strip()
         value = text if text else None
         for _ in range(cell[0]):
+            pass_held(t)
             cells.append((t[0], t[1], t[2], value))
+            if cell[2] > 1:
+                t[4][t[2]] = (t[1] + cell[2] - 1, value)
             t[2] += 1
         t[3] = None
 
+    def pass_held(t: list) -> None:
+        while t[2] in t[4] and t[4][t[2]][0] >= t[1]:
+            cells.append((t[0], t[1], t[2], t[4][t[2]][1]))
+            t[2] += 1
+
+    def end_row(t: list) -> None:
+        """Fill what cells from above cover behind the row's own cells."""
+        close_cell()
+        for column in sorted(c for c, (last, _) in t[4].items() if c >= t[2] and last >= t[1]):
+            cells.append((t[0], t[1], column, t[4][column][1]))
+            t[2] = column + 1
+
     pos, n = 0, len(page)
     while pos < n:
         m = _TOKEN.search(page, pos)
@@ -92,8 +121,11 @@ def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
             if stack and tag in ("td", "th", "tr"):
                 close_cell()
             elif stack and tag == "table":
-                close_cell()
+                end_row(stack[-1])
                 stack.pop()
+            elif stack and tag in _ROW_GROUPS:
+                end_row(stack[-1])
+                stack[-1][4].clear()
             continue
         if tag in _RAW_TEXT:
             close = _RAW_END[tag].search(page, pos)
@@ -103,13 +135,16 @@ def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
             pos = close.end() if close else n
             continue
         if tag == "table":
-            stack.append([tables, -1, 0, None])
+            stack.append([tables, -1, 0, None, {}])
             tables += 1
         elif not stack:
             continue
+        elif tag in _ROW_GROUPS:
+            end_row(stack[-1])
+            stack[-1][4].clear()
         elif tag == "tr":
-            close_cell()
             t = stack[-1]
+            end_row(t)
             t[1] += 1
             t[2] = 0
         elif tag in ("td", "th"):
@@ -117,9 +152,9 @@ def parse_cells(page: str) -> list[tuple[int, int, int, str | None]]:
             t = stack[-1]
             if t[1] < 0:
                 t[1] = 0
-            t[3] = [_span(m.group(3)), []]
+            t[3] = [_span(m.group(3), "colspan"), [], _span(m.group(3), "rowspan")]
     while stack:
-        close_cell()
+        end_row(stack[-1])
         stack.pop()
     return cells
 

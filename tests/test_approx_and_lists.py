@@ -75,3 +75,14 @@ def test_element_types_on_odd_inputs(spark):
     got = {r.sample_id: r.types for r in lists.build_element_types(df).collect()}
     assert got == {1: ["int", "float", "float", "str", "bool", "null", "list", "dict"],
                    2: [], 3: None, 4: None, 5: None, 6: ["int", "int"]}
+
+
+def test_objects_may_repeat_a_key(spark):
+    # Made-up lists: repeated keys at any depth, strings that look like markup, and broken texts beside them.
+    rows = {'[{"a":1,"a":2},3]': ["dict", "int"], '[[{"k":{"b":0,"b":[]}}], {}, [{}], "{:", 2.0, 1E2, null, {"\\"a" : 1, "\\"a":true}]':
+            ["list", "dict", "list", "str", "float", "float", "null", "dict"], '{"a":1,"a":2}': None, '[{"a":1,"a":2}': None,
+            '[{"a":1,"a"}]': None, '[{"a":1,"a":"\\q"}]': None, '[{"a":1,"a":2},,3]': None, '[{"a":1,"a":2}] "b":': None,
+            "[{'a':1,'a':2}]": None, "[1] 2": None, "[1],[2]": None, "[1]],[[2]": None, '[1],"b":2': None, " [1] ": ["int"], "": None, '[{"a":1,"a":"' + "x" * 200_000 + '"}, "' + '\\n' * 50_000 + '"]': ["dict", "str"]}
+    df = spark.createDataFrame(list(enumerate(rows)), "sample_id long, items string")
+    got = {r.sample_id: r.types for r in lists.build_element_types(df).collect()}
+    assert got == dict(enumerate(rows.values()))

@@ -256,3 +256,12 @@ def test_ratios_to_a_baseline_row(spark):
 def test_melt_takes_the_widest_type(spark):
     df = spark.createDataFrame([(1, 2, 1.5)], "id long, a int, b double")
     assert sorted(r.value for r in reshape.melt(df, ["id"], ["a", "b"]).collect()) == [1.5, 2.0]
+
+
+def test_melt_keeps_values_of_unlike_types(spark):
+    df = spark.createDataFrame([(1, 7, "abc", [1, 2]), (2, None, None, None)], "`the id` long, `a.b` int, t string, l array<int>")
+    long = reshape.melt(df, ["the id"], ["a.b", "t", "l"]).select(
+        "the id", "variable", F.schema_of_variant("value").alias("kind"), F.to_json("value").alias("v"))
+    assert sorted(map(tuple, long.where("v is not null").collect())) == [
+        (1, "a.b", "BIGINT", "7"), (1, "l", "ARRAY<BIGINT>", "[1,2]"), (1, "t", "STRING", '"abc"')]
+    assert long.count() == 6

@@ -5,6 +5,7 @@ import os
 import zipfile
 
 from pyspark.sql import functions as F
+import pytest
 
 from tabwright.plans.factsheet import build_ingest, build_ingest_quarantine, build_transpose
 from tabwright.plans.workbooks import build_duplicate_files, build_varlist, build_varlist_quarantine
@@ -86,6 +87,26 @@ def test_parse_cells_spans_entities_and_blanks():
     assert parse_cells("<p>no tables</p>") == []
 
 
+def table_grid(rows):
+    cells = parse_cells(f"<table>{rows}</table>")
+    assert len({c[:3] for c in cells}) == len(cells)
+    height = 1 + max(c[1] for c in cells)
+    return ["".join(c[3] or "." for c in sorted(cells, key=lambda c: c[2]) if c[1] == r) for r in range(height)]
+
+
+@pytest.mark.parametrize("rows,want", [
+    ("<tr><td rowspan=2>a<td>b<tr><td>c", ["ab", "ac"]),
+    ("<tr><td>a<td ROWSPAN='3'>b<td>c<tr><td>d<td>e<tr><td>f</table>", ["abc", "dbe", "fb"]),
+    ("<tr><td rowspan=2 colspan=2>a<td>b<tr><td>c<tr><td>d", ["aab", "aac", "d"]),
+    ("<tr><td>a<td rowspan=2>b<tr><td colspan=2>c", ["ab", "cbc"]),
+    ("<tr><td>a<td rowspan=2>b<tr></tr><tr><td>c", ["ab", "b", "c"]),
+    ("<thead><tr><td rowspan=9>a<td>b</thead><tbody><tr><td rowspan=0>c<td>d<tr><td>e</tbody>", ["ab", "cd", "ce"]),
+    ("<tr><td rowspan=x>a<td rowspan=-1>b<tr><td>c", ["ab", "c"]),
+])
+def test_cells_reach_over_rows(rows, want):
+    assert table_grid(rows) == want
+
+
 def test_fact_sheet_cleaning_and_quarantine(spark):
     pages = spark.createDataFrame([(7, PAGE)], "page_id long, html string")
     tr = build_transpose(html_table_cells(pages))
@@ -133,7 +154,7 @@ HEADER = ("<row r=\"1\">" + "".join(_inline(f"{c}1", h) for c, h in zip(
                 "varTitle"])) + "</row>")
 BODY = ('<row r="2"><c r="A2"><v>10</v></c>' + _inline("B2", "X1") + '<c r="C2" t="s"><v>0</v></c>'
         '<c r="D2"><v>4</v></c>' + _inline("G2", " Title ") + '</row><row r="3"></row>'
-        '<row r="4">' + _inline("B4", "X2") + '</row>')
+        '<row r="4">' + _inline("B4", "X2") + '</row><row r="5">' + _inline("J5", "no label above") + '</row>')
 
 
 def test_varlist_sheets(spark):
@@ -147,8 +168,10 @@ def test_varlist_sheets(spark):
     rows = sorted(map(tuple, build_varlist(books).collect()))
     assert rows == [(1, "a.xlsx", 2, 10, "X1", "N", 4, None, None, " Title "),
                     (1, "a.xlsx", 4, None, "X2", None, None, None, None, None),
+                    (1, "a.xlsx", 5, *[None] * 7),
                     (4, "d.xlsx", 2, 10, "X1", "N", 4, None, None, " Title "),
-                    (4, "d.xlsx", 4, None, "X2", None, None, None, None, None)]
+                    (4, "d.xlsx", 4, None, "X2", None, None, None, None, None),
+                    (4, "d.xlsx", 5, *[None] * 7)]
     q = {r.book_id: r.reason for r in build_varlist_quarantine(books).collect()}
     assert set(q) == {2, 3}
     dup = build_duplicate_files(books).collect()
