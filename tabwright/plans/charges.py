@@ -9,6 +9,9 @@ from tabwright.functions.scalar import percent_change
 from tabwright.io import read_table
 from tabwright.operators.reshape import melt
 from tabwright.plans.current import current_charges
+from tabwright.runtime import scratch_path
+from tabwright.sinks.keyed_table import merge_latest, read_keyed
+from tabwright.sinks.publication import Version, publication, read_published
 
 CHARGES_COLUMNS = ["UNITID", "APPLFEEU", "PRMPGM", "TUITPL1", "TUITPL2", "TUITPL3", "TUITION1",
                    "CHG2AY0", "CHG2AY1", "CHG2AY2", "CHG2AY3",
@@ -19,9 +22,16 @@ ACADEMIC_YEARS = ["2021-22", "2022-23", "2023-24", "2024-25"]
 TUITION_COLUMNS = ["CHG2AY0", "CHG2AY1", "CHG2AY2", "CHG2AY3"]
 
 
+def merge_current_charges(spark: SparkSession, deliveries: DataFrame, path: str) -> None:
+    """Merge delivered cost rows into the current-costs table at ``path``; an older row never replaces a newer one."""
+    merge_latest(spark, path, deliveries.select(*CHARGES_COLUMNS), ["UNITID"], ["loaded_at"])
+
+
 def charges_current_query(spark: SparkSession, root: str) -> DataFrame:
-    """Each institution's latest cost submission."""
-    return current_charges(read_table(spark, root, "charges")).select(*CHARGES_COLUMNS)
+    """Each institution's latest cost submission, merged into a current-costs table."""
+    path = scratch_path(spark, "current-charges")
+    merge_current_charges(spark, read_table(spark, root, "charges"), path)
+    return read_keyed(spark, path)
 
 
 def build_exact_duplicates(charges: DataFrame) -> DataFrame:
@@ -46,9 +56,24 @@ def build_orphans(charges: DataFrame, institutions: DataFrame) -> DataFrame:
     return per_id.join(institutions.select("UNITID"), "UNITID", "left_anti")
 
 
+def write_without_orphans(version: Version, charges: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Write the cost rows of known institutions as ``charges``, all others as ``orphans``.
+
+    Returns the orphans' summary as written: their rows and last load per UNITID.  The
+    summary has one row per orphan, so it decides where each cost row goes.
+    """
+    summary = version.write("orphan_summary", build_orphans(charges, institutions))
+    version.write("orphans", charges.join(summary.select("UNITID"), "UNITID", "left_semi"))
+    version.write("charges", charges.join(summary.select("UNITID"), "UNITID", "left_anti"))
+    return summary
+
+
 def charges_orphans_query(spark: SparkSession, root: str) -> DataFrame:
-    """Cost submissions whose institution is in no directory year."""
-    return build_orphans(read_table(spark, root, "charges"), read_table(spark, root, "institutions"))
+    """Move cost submissions whose institution is in no directory year to quarantine; returns their summary."""
+    path = scratch_path(spark, "charges-orphans")
+    with publication(spark, path) as version:
+        write_without_orphans(version, read_table(spark, root, "charges"), read_table(spark, root, "institutions"))
+    return read_published(spark, path, "orphan_summary")
 
 
 def build_arrivals_per_day(charges: DataFrame) -> DataFrame:

@@ -24,11 +24,6 @@ def current_directory(institutions: DataFrame, year: int = CURRENT_SURVEY_YEAR)
                             ["UNITID"], ["loaded_at"])
 
 
-def latest_directory(institutions: DataFrame) -> DataFrame:
-    """Every institution ever listed, with its latest year's latest load."""
-    return latest_per_group(institutions, ["UNITID"], ["survey_year", "loaded_at"])
-
-
 def current_charges(charges: DataFrame) -> DataFrame:
     """One cost row per UNITID: the greatest loaded_at (copies collapse)."""
     return latest_per_group(charges, ["UNITID"], ["loaded_at"])

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tabwright.functions.text import name_key, web_host
 from tabwright.io import read_table
 from tabwright.operators.aggregate import column_profile, distinct_values
-from tabwright.plans.current import current_directory, directory_year_rows, latest_directory
+from tabwright.plans.current import current_directory, directory_year_rows
+from tabwright.runtime import scratch_path
+from tabwright.sinks.keyed_table import merge_latest, read_keyed
+from tabwright.sinks.publication import Version, publication, read_published
 
 DIRECTORY_COLUMNS = ["UNITID", "INSTNM", "IALIAS", "CITY", "STABBR", "WEBADDR", "SECTOR",
                      "ICLEVEL", "CONTROL", "HLOFFER", "UGOFFER", "OPENPUBL", "LATITUDE",
@@ -25,9 +28,16 @@ def directory_distinct_states_query(spark: SparkSession, root: str) -> DataFrame
     return distinct_values(read_table(spark, root, "institutions"), "STABBR")
 
 
+def merge_current_directory(spark: SparkSession, deliveries: DataFrame, path: str) -> None:
+    """Merge delivered directory rows into the current-directory table at ``path``; the latest year's latest load wins."""
+    merge_latest(spark, path, deliveries.select(*DIRECTORY_COLUMNS), ["UNITID"], ["survey_year", "loaded_at"])
+
+
 def directory_current_query(spark: SparkSession, root: str) -> DataFrame:
-    """The latest record of every institution ever listed."""
-    return latest_directory(read_table(spark, root, "institutions")).select(*DIRECTORY_COLUMNS)
+    """The latest record of every institution ever listed, merged into a current-directory table."""
+    path = scratch_path(spark, "current-directory")
+    merge_current_directory(spark, read_table(spark, root, "institutions"), path)
+    return read_keyed(spark, path)
 
 
 def build_change_history(institutions: DataFrame) -> DataFrame:
@@ -53,9 +63,21 @@ def build_change_history(institutions: DataFrame) -> DataFrame:
         F.first("STABBR").alias("STABBR"))
 
 
+def merge_change_history(spark: SparkSession, institutions: DataFrame, path: str) -> None:
+    """Merge every institution's versions into the history table at ``path``.
+
+    ``institutions`` holds all directory rows known so far.  A late row can change, add or
+    join versions, so a history based on more loads replaces the whole one held before.
+    """
+    loads = institutions.groupBy("UNITID").agg(F.count_distinct("survey_year", "loaded_at").alias("loads"))
+    merge_latest(spark, path, build_change_history(institutions).join(loads, "UNITID"), ["UNITID"], ["loads"], keep_group=True)
+
+
 def directory_change_history_query(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned history of each institution's name, web address and state."""
-    return build_change_history(read_table(spark, root, "institutions"))
+    """Versioned history of each institution's name, web address and state, merged into a history table."""
+    path = scratch_path(spark, "directory-history")
+    merge_change_history(spark, read_table(spark, root, "institutions"), path)
+    return read_keyed(spark, path).drop("loads")
 
 
 def validation_rules() -> dict:
@@ -79,26 +101,22 @@ def with_rule_failures(institutions: DataFrame) -> DataFrame:
     return rows.withColumn("failed_rules", failed)
 
 
-def build_validation(institutions: DataFrame) -> DataFrame:
-    """One row per failing directory row and rule."""
-    return (with_rule_failures(institutions)
-            .select("UNITID", "survey_year", "loaded_at", F.explode("failed_rules").alias("rule")))
+def write_validated_directory(version: Version, institutions: DataFrame) -> DataFrame:
+    """Write rows that pass every rule as ``clean``, and each failing row once per rule as ``failures``.
+
+    Returns the failures as written.
+    """
+    checked = with_rule_failures(institutions)
+    version.write("clean", checked.where(F.size("failed_rules") == 0).select(*DIRECTORY_COLUMNS))
+    return version.write("failures", checked.select(*DIRECTORY_COLUMNS, F.explode("failed_rules").alias("rule")))
 
 
 def directory_validation_query(spark: SparkSession, root: str) -> DataFrame:
-    """Directory rule failures, for quarantine."""
-    return build_validation(read_table(spark, root, "institutions"))
-
-
-def write_validated_directory(spark: SparkSession, root: str, clean_path: str,
-                              quarantine_path: str) -> None:
-    """Write rows passing every rule to ``clean_path`` and failures to ``quarantine_path``."""
-    checked = with_rule_failures(read_table(spark, root, "institutions"))
-    checked.where(F.size("failed_rules") == 0).drop("failed_rules") \
-        .write.mode("overwrite").partitionBy("survey_year").parquet(clean_path)
-    (checked.where(F.size("failed_rules") > 0)
-     .select(*DIRECTORY_COLUMNS, F.explode("failed_rules").alias("rule"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    """Publish the clean directory and its quarantine; returns the rule failures."""
+    path = scratch_path(spark, "directory-checked")
+    with publication(spark, path) as version:
+        write_validated_directory(version, read_table(spark, root, "institutions"))
+    return read_published(spark, path, "failures").select("UNITID", "survey_year", "loaded_at", "rule")
 
 
 def build_name_collisions(institutions: DataFrame) -> DataFrame:

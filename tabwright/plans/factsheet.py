@@ -10,6 +10,9 @@ from tabwright.io import read_table
 from tabwright.operators.joins import attach_by_position
 from tabwright.operators.reshape import promote_header
 from tabwright.operators.windows import latest_per_group
+from tabwright.runtime import cut_lineage, release, scratch_path
+from tabwright.sinks.keyed_table import merge_latest, read_keyed
+from tabwright.sinks.publication import Version, publication, read_published
 from tabwright.sources.html_cells import html_table_cells
 
 # Label of the blank corner cell, which heads the row of body names.
@@ -81,14 +84,19 @@ def typed_bodies(transposed: DataFrame) -> DataFrame:
 
 def build_ingest(transposed: DataFrame) -> DataFrame:
     """Typed body rows with eight measurements."""
-    typed = typed_bodies(transposed)
-    return typed.select("page_id", F.col("body_idx").cast("int"),
-                        *[name for name, _, _ in FACT_COLUMNS])
+    return _measurements(typed_bodies(transposed))
+
+
+def _measurements(typed: DataFrame) -> DataFrame:
+    return typed.select("page_id", F.col("body_idx").cast("int"), *[name for name, _, _ in FACT_COLUMNS])
 
 
 def build_ingest_quarantine(transposed: DataFrame) -> DataFrame:
     """Measurement values that are present after cleaning but fail their cast."""
-    typed = typed_bodies(transposed)
+    return _failed_casts(typed_bodies(transposed))
+
+
+def _failed_casts(typed: DataFrame) -> DataFrame:
     failures = F.array(*[
         F.when(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull(),
                F.struct(F.lit(name).alias("column"), F.col(f"_raw_{name}").alias("raw")))
@@ -98,17 +106,68 @@ def build_ingest_quarantine(transposed: DataFrame) -> DataFrame:
             .select("page_id", F.col("body_idx").cast("int"), "f.column", "f.raw"))
 
 
-def fact_sheet_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per body of every fetched page."""
+def typed_body_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per body of every fetched page, as a lazy view."""
     return build_ingest(fact_sheet_transpose_query(spark, root))
 
 
-def write_fact_sheet_tables(spark: SparkSession, root: str, bodies_path: str,
-                            quarantine_path: str) -> None:
-    """Write the typed body table and the quarantined values of failed casts."""
-    tr = fact_sheet_transpose_query(spark, root)
-    build_ingest(tr).write.mode("overwrite").parquet(bodies_path)
-    build_ingest_quarantine(tr).write.mode("overwrite").parquet(quarantine_path)
+def write_bodies(version: Version, pages: DataFrame) -> DataFrame:
+    """Write the typed ``bodies`` of the pages, and the ``failed_values`` that would not cast.
+
+    The pages are parsed once for both.  Returns the bodies as written.
+    """
+    typed = cut_lineage(typed_bodies(build_transpose(build_cells(pages))))
+    version.write("failed_values", _failed_casts(typed))
+    bodies = version.write("bodies", _measurements(typed))
+    release(typed)
+    return bodies
+
+
+def fact_sheet_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the typed body table and its quarantine; returns one row per body of every fetched page."""
+    path = scratch_path(spark, "fact-sheets")
+    with publication(spark, path) as version:
+        write_bodies(version, read_table(spark, root, "fact_pages"))
+    return read_published(spark, path, "bodies")
+
+
+def build_report(bodies: DataFrame, pages: DataFrame) -> DataFrame:
+    """One summary row per URL: its widest, densest and least dense body, rings and moons.
+
+    ``pages`` holds the (url, page_id) to report on.  Every pick is the least of a struct
+    (measure, body_idx, ...), so one aggregation finds them all.
+    """
+    def pick(measure: str, *more: str, most: bool = True):
+        order = -F.col(measure) if most else F.col(measure)
+        return F.min(F.when(F.col(measure).isNotNull(), F.struct(order.alias("order"), "body_idx", "name", *more)))
+
+    return (bodies.join(pages.select("url", "page_id"), "page_id").groupBy("url", "page_id")
+            .agg(F.count("*").alias("bodies"), pick("diameter").alias("w"), pick("density", "gravity").alias("d"),
+                 pick("density", "gravity", most=False).alias("l"), F.count_if("RingSystem").alias("ringed"),
+                 (F.coalesce(F.sum("Moons"), F.lit(0)) + 1).alias("moons_total"))
+            .select("url", "page_id", "bodies", F.col("w.name").alias("widest"), F.col("d.name").alias("densest"),
+                    F.col("d.gravity").alias("densest_gravity"), F.col("l.name").alias("least_dense"),
+                    F.col("l.gravity").alias("least_dense_gravity"), "ringed", "moons_total"))
+
+
+def run_fact_sheet_report(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """The whole analysis from fetched pages to published tables; returns the summary.
+
+    Only each URL's latest fetch is parsed.  The tables ``bodies``, ``failed_values`` and
+    ``summary`` are published together under ``path``: a run that stops leaves the ones
+    of the last complete run, and the next starts afresh.
+    """
+    latest = cut_lineage(build_page_latest(pages).select("url", "page_id"))
+    with publication(spark, path) as version:
+        bodies = write_bodies(version, pages.join(latest.select("page_id"), "page_id", "left_semi"))
+        version.write("summary", build_report(bodies, latest))
+    release(latest)
+    return read_published(spark, path, "summary")
+
+
+def fact_sheet_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per planetary system, from a whole run of the fact-sheet job."""
+    return run_fact_sheet_report(spark, read_table(spark, root, "fact_pages"), scratch_path(spark, "fact-sheet-report"))
 
 
 def build_volume_and_type(bodies: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,7 +189,7 @@ def build_widest_body(bodies: DataFrame) -> DataFrame:
 
 def widest_body_query(spark: SparkSession, root: str) -> DataFrame:
     """Widest body of each fact-sheet page."""
-    return build_widest_body(fact_sheet_ingest_query(spark, root))
+    return build_widest_body(typed_body_rows(spark, root))
 
 
 def build_density_extremes(bodies: DataFrame) -> DataFrame:
@@ -151,7 +210,7 @@ def build_density_extremes(bodies: DataFrame) -> DataFrame:
 
 def density_extremes_query(spark: SparkSession, root: str) -> DataFrame:
     """Densest and least dense body of each page, with gravities."""
-    return build_density_extremes(fact_sheet_ingest_query(spark, root))
+    return build_density_extremes(typed_body_rows(spark, root))
 
 
 def build_ringed_count(bodies: DataFrame) -> DataFrame:
@@ -161,7 +220,7 @@ def build_ringed_count(bodies: DataFrame) -> DataFrame:
 
 def ringed_body_count_query(spark: SparkSession, root: str) -> DataFrame:
     """Ringed bodies per page."""
-    return build_ringed_count(fact_sheet_ingest_query(spark, root))
+    return build_ringed_count(typed_body_rows(spark, root))
 
 
 def build_moon_total(bodies: DataFrame, k: int = 1) -> DataFrame:
@@ -172,7 +231,7 @@ def build_moon_total(bodies: DataFrame, k: int = 1) -> DataFrame:
 
 def moon_total_query(spark: SparkSession, root: str) -> DataFrame:
     """Total moons per page plus one for a moon not listed."""
-    return build_moon_total(fact_sheet_ingest_query(spark, root))
+    return build_moon_total(typed_body_rows(spark, root))
 
 
 def build_bodies_of_type(typed: DataFrame, planet_type: str = "gas giant") -> DataFrame:
@@ -194,9 +253,19 @@ def build_page_latest(pages: DataFrame) -> DataFrame:
             .select("url", "latest.page_id", "latest.fetched_at", "fetches"))
 
 
+def merge_latest_pages(spark: SparkSession, pages: DataFrame, path: str) -> None:
+    """Merge each URL's latest fetch into the current-pages table at ``path``.
+
+    ``pages`` holds all fetches known so far; more fetches of a URL replace its row.
+    """
+    merge_latest(spark, path, build_page_latest(pages), ["url"], ["fetches", "fetched_at", "page_id"])
+
+
 def fact_page_latest_query(spark: SparkSession, root: str) -> DataFrame:
-    """One version per catalogue URL: the latest fetch."""
-    return build_page_latest(read_table(spark, root, "fact_pages"))
+    """One version per catalogue URL, the latest fetch, merged into a current-pages table."""
+    path = scratch_path(spark, "current-pages")
+    merge_latest_pages(spark, read_table(spark, root, "fact_pages"), path)
+    return read_keyed(spark, path)
 
 
 # DuckDB statement of the latest fetch per URL, over tables registered by name.

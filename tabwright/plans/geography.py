@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tabwright.io import read_table
 from tabwright.operators.graph import components_by_shared_keys
 from tabwright.operators.neighbours import nearest_neighbours
-from tabwright.plans.current import current_directory
+from tabwright.plans.charges import ACADEMIC_YEARS, CURRENT_CHARGES_CTE, TUITION_COLUMNS
+from tabwright.plans.current import current_charges, current_directory
 from tabwright.plans.directory import current_name_keys
 
 PUBLIC = 1
@@ -30,6 +31,27 @@ def nearest_public_peers_query(spark: SparkSession, root: str) -> DataFrame:
     return build_nearest_public_peers(read_table(spark, root, "institutions"))
 
 
+def build_peer_tuition_gap(peers: DataFrame, charges: DataFrame) -> DataFrame:
+    """Each institution's tuition beside the mean of its own peers, per academic year.
+
+    ``peers`` holds (UNITID, peer_unitid).  Peers' tuitions are summed up per institution
+    for all years at once, so the cost rows meet the pairs in a single join.
+    """
+    cur = current_charges(charges.select("UNITID", "loaded_at", *TUITION_COLUMNS)).drop("loaded_at")
+    means = (peers.select("UNITID", "peer_unitid")
+             .join(cur.withColumnRenamed("UNITID", "peer_unitid"), "peer_unitid", "left").groupBy("UNITID")
+             .agg(*(f(c).alias(f"{name}_{c}") for c in TUITION_COLUMNS for f, name in ((F.count, "n"), (F.avg, "mean")))))
+    years = F.array(*(F.struct(F.lit(year).alias("year"), F.col(c).alias("tuition"), F.col(f"n_{c}").alias("peers_reporting"),
+                               F.col(f"mean_{c}").alias("peer_mean"), (F.col(c) - F.col(f"mean_{c}")).alias("gap"))
+                      for year, c in zip(ACADEMIC_YEARS, TUITION_COLUMNS)))
+    return means.join(cur, "UNITID", "left").select("UNITID", F.inline(years))
+
+
+def public_peer_tuition_gap_query(spark: SparkSession, root: str) -> DataFrame:
+    """Tuition of every public institution against its five nearest public peers."""
+    return build_peer_tuition_gap(nearest_public_peers_query(spark, root), read_table(spark, root, "charges"))
+
+
 def build_families(institutions: DataFrame) -> DataFrame:
     """Families of current institutions linked by a shared web host or name key."""
     keys = current_name_keys(institutions)
@@ -104,3 +126,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY UNITID ORDER BY distance_km, pee
 SELECT UNITID, CAST(peer_rank AS INTEGER) AS peer_rank, peer_unitid, distance_km
 FROM r WHERE peer_rank <= 5
 """
+
+PUBLIC_PEER_TUITION_GAP_SQL = "WITH " + CURRENT_CHARGES_CTE + f""",
+n AS ({NEAREST_PUBLIC_PEERS_SQL}),
+t AS (
+  UNPIVOT (SELECT UNITID, {", ".join(f"CHG2AY{i} AS '{year}'" for i, year in enumerate(ACADEMIC_YEARS))} FROM cc)
+  ON COLUMNS(* EXCLUDE UNITID) INTO NAME year VALUE tuition),
+y AS (SELECT DISTINCT n.UNITID, year FROM n, (VALUES {", ".join(f"('{year}')" for year in ACADEMIC_YEARS)}) v(year)),
+m AS (SELECT n.UNITID, t.year, count(*) AS peers_reporting, avg(tuition) AS peer_mean
+      FROM n JOIN t ON n.peer_unitid = t.UNITID GROUP BY ALL)
+SELECT y.UNITID, y.year, t.tuition, coalesce(peers_reporting, 0) AS peers_reporting, peer_mean, t.tuition - peer_mean AS gap
+FROM y LEFT JOIN t ON y.UNITID = t.UNITID AND y.year = t.year LEFT JOIN m ON y.UNITID = m.UNITID AND y.year = m.year
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.io import read_table
+from tabwright.runtime import cut_lineage, release, scratch_path
+from tabwright.sinks.publication import publication, read_published
 from tabwright.sources.xlsx_cells import sheet_cells
 
 VARLIST_SHEET = "Varlist"
@@ -64,8 +66,14 @@ def build_varlist_quarantine(workbooks: DataFrame) -> DataFrame:
 
 
 def varlist_sheet_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """Variable definitions from the Varlist sheet of every dictionary workbook."""
-    return build_varlist(read_table(spark, root, "workbooks"))
+    """Publish the variable table and its quarantine; returns the definitions of every dictionary workbook."""
+    path = scratch_path(spark, "varlist")
+    cells = cut_lineage(sheet_cells(read_table(spark, root, "workbooks"), VARLIST_SHEET))
+    with publication(spark, path) as version:
+        version.write("unreadable", cells.where(F.col("reason").isNotNull()).select("book_id", "reason"))
+        version.write("variables", _varlist_rows(cells))
+    release(cells)
+    return read_published(spark, path, "variables")
 
 
 def write_varlist_tables(workbooks: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -89,7 +97,7 @@ def build_variable_catalog(varlist: DataFrame) -> DataFrame:
 
 def varlist_variable_catalog_query(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue of variable names across all dictionary workbooks."""
-    return build_variable_catalog(varlist_sheet_ingest_query(spark, root))
+    return build_variable_catalog(build_varlist(read_table(spark, root, "workbooks")))
 
 
 # DuckDB statement of the duplicate-file groups, over tables registered by name.
