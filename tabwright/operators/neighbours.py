@@ -1,14 +1,17 @@
-"""Exact k-nearest neighbours on the sphere with a multi-level grid.
+"""Exact k-nearest neighbours on the sphere with a grid that is finer where points are dense.
 
 No pair list grows with the square of the data: each point is compared only
 with the points of a few grid cells around it, at a cell size chosen per
 point from the local density, and a distance bound proves the answer exact.
+Only crowded cells are split, as often as it takes, so sparse regions cost one
+copy of each point and dense ones never fill a cell.
 Points stacked on one exact location offer only the few of them that can
 win a tie, so even a location holding a third of all points stays linear.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -23,22 +26,60 @@ def _cells(lat, lon, size):
             F.floor((lon + 180.0) / size).cast("long"))
 
 
+def _split_where_crowded(points: DataFrame, offered: DataFrame, k: int, base_deg: float, most: int,
+                         levels: int) -> tuple[DataFrame, DataFrame]:
+    """Offered points with their cells on all levels that they are on, and the level where each point starts.
+
+    A cell with more than ``most`` offered points is split, and so are its neighbours: a search
+    from inside it then finds all cells around on the same level.  A point starts on the finest
+    level where its own cell holds more than ``k``.
+    """
+    placed, starts, inside, near = [], [], None, None
+    step = F.array(*map(F.lit, (-1, 0, 1)))
+    for level in range(levels + 1):
+        size = base_deg / 2 ** level
+        cy, cx = _cells(F.col("lat"), F.col("lon"), size)
+        here = _in_cells(offered, near, size * 2).withColumns({"level": F.lit(level), "cy": cy, "cx": cx})
+        # Only the counts are written: every level is cut from the points themselves, not from the level above.
+        cells = cut_lineage(here.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n")))
+        fit = cells.where(F.col("n") > k).select("cy", "cx")
+        placed.append(here)
+        starts.append(_in_cells(_in_cells(points, inside, size * 2), fit, size).select("id", F.lit(level).alias("level")))
+        inside = cells.where(F.col("n") > most).select("cy", "cx")
+        if inside.limit(1).count() == 0:
+            break
+        near = (inside.withColumn("dy", F.explode(step)).withColumn("dx", F.explode(step))
+                .select((F.col("cy") + F.col("dy")).alias("cy"),
+                        F.pmod(F.col("cx") + F.col("dx"), F.lit(math.ceil(360.0 / size))).alias("cx")).distinct())
+    return (cut_lineage(reduce(DataFrame.unionByName, placed)),
+            reduce(DataFrame.unionByName, starts).groupBy("id").agg(F.max("level").alias("level")))
+
+
+def _in_cells(points: DataFrame, cells: DataFrame | None, size: float) -> DataFrame:
+    """The points that lie in one of the cells of a size; all of them without cells."""
+    if cells is None:
+        return points
+    cy, cx = _cells(F.col("lat"), F.col("lon"), size)
+    return points.withColumns({"cy": cy, "cx": cx}).join(cells, ["cy", "cx"], "left_semi").select(*points.columns)
+
+
 def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: str = "lat",
-                       lon_col: str = "lon", base_deg: float = 8.0, levels: int = 12,
-                       radius: float = EARTH_RADIUS_KM) -> DataFrame:
+                       lon_col: str = "lon", base_deg: float = 8.0, levels: int = 30,
+                       radius: float = EARTH_RADIUS_KM, most: int = 12) -> DataFrame:
     """For every point, its ``k`` nearest other points by great-circle distance.
 
     Returns (id, rank 1..k, peer_id, distance_km); ties by the smaller peer
     id; fewer rows when fewer other points exist.
 
-    Level L cuts the globe into cells of ``base_deg / 2**L`` degrees.  A
+    Level L cuts the globe into cells of ``base_deg / 2**L`` degrees; cells with
+    more than ``most`` points go on to the next level, down to millimetres.  A
     point starts at the finest level whose cell around it holds at least
     k + 1 points and searches the 5 x 5 block of cells around its own.  The
     answer is accepted when the k-th distance is below the distance from
     the point to the edge of the searched block (a lower bound for any
     point outside it); otherwise the point retries one level coarser, and
     past the coarsest level with a doubling block, until the block covers
-    the globe.  Each round is checkpointed; the number of rounds is bounded
+    the globe.  Each round is written as a table; the number of rounds is bounded
     by the number of levels plus a few doublings, not by the data.
     """
     # Longitudes are brought into [-180, 180) so every point falls in a grid cell.
@@ -46,31 +87,21 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
                         (F.pmod(F.col(lon_col).cast("double") + 180.0, F.lit(360.0)) - 180.0)
                         .alias("lon"))
     pts = cut_lineage(pts)
-    lv = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-    size = F.lit(base_deg) / F.pow(F.lit(2.0), F.col("level"))
-    by_level = pts.select("id", "lat", "lon", lv).withColumn("size", size)
-    cy, cx = _cells(F.col("lat"), F.col("lon"), F.col("size"))
-    by_level = by_level.withColumns({"cy": cy, "cx": cx})
-    by_level = cut_lineage(by_level)
-    counts = by_level.groupBy("level", "cy", "cx").agg(F.count(F.lit(1)).alias("n"))
-    start = (by_level.join(counts, ["level", "cy", "cx"])
-             .where(F.col("n") >= k + 1)
-             .groupBy("id").agg(F.max("level").alias("level")))
-    active = (pts.join(start, "id", "left")
-              .select("id", "lat", "lon", F.coalesce("level", F.lit(0)).alias("level"),
-                      F.lit(2).alias("r")))
-    active = cut_lineage(active)
     # Equal distances go to the smaller id, so only the k + 1 smallest ids at
     # one exact location can be anyone's neighbour: a location shared by a
     # huge number of points offers k + 1 candidates, and no cell's pair count
     # grows with the square of its points.  The limit is applied per map
     # partition before the shuffle, so a hot location costs no more than its rows.
     spot = Window.partitionBy("lat", "lon").orderBy("id")
-    offered = (pts.select("id", F.row_number().over(spot).alias("_n"))
-               .where(F.col("_n") <= k + 1).select("id"))
-    cand = cut_lineage(by_level.join(offered, "id", "left_semi").select(
-        F.col("id").alias("peer_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-        "level", "cy", "cx"))
+    offered = cut_lineage(pts.withColumn("_n", F.row_number().over(spot)).where(F.col("_n") <= k + 1)
+                          .select("id", "lat", "lon"))
+    placed, start = _split_where_crowded(pts, offered, k, base_deg, max(most, k + 1), levels)
+    cand = placed.select(F.col("id").alias("peer_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+                         "level", "cy", "cx")
+    active = (pts.join(start, "id", "left")
+              .select("id", "lat", "lon", F.coalesce("level", F.lit(0)).alias("level"),
+                      F.lit(2).alias("r")))
+    active = cut_lineage(active)
     done = None
     full_r = int(math.ceil(360.0 / base_deg))
     while active.limit(1).count() > 0:
@@ -89,8 +120,8 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
                              haversine_km(F.col("lat"), F.col("lon"), F.col("plat"),
                                           F.col("plon"), radius)))
         w = Window.partitionBy("id").orderBy("distance_km", "peer_id")
-        best = (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                .select("id", "rank", "peer_id", "distance_km"))
+        best = cut_lineage(pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                           .select("id", "rank", "peer_id", "distance_km"))
         kth = best.groupBy("id").agg(F.count(F.lit(1)).alias("found"),
                                      F.max("distance_km").alias("kth"))
         # Lower bound for the distance to any point outside the searched block.
@@ -113,14 +144,12 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
                   .select("id", "lat", "lon", "level", "r", "ok"))
         tested = cut_lineage(tested)
         accepted = best.join(tested.where("ok").select("id"), "id", "left_semi")
-        accepted = cut_lineage(accepted)
         done = accepted if done is None else done.unionByName(accepted)
-        nxt = tested.where(~F.col("ok")).select(
+        active = tested.where(~F.col("ok")).select(
             "id", "lat", "lon",
             F.when(F.col("level") > 0, F.col("level") - 1).otherwise(0).alias("level"),
             F.when(F.col("level") > 0, F.col("r"))
             .otherwise(F.least(F.col("r") * 2, F.lit(full_r))).alias("r"))
-        active = cut_lineage(nxt)
     if done is None:  # no points
         done = pts.where("false").select("id", F.lit(0).alias("rank"), F.col("id").alias("peer_id"),
                                          F.lit(0.0).alias("distance_km"))

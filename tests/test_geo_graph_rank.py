@@ -71,6 +71,27 @@ def test_nearest_neighbours_with_a_hot_location(spark):
                                 rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_nearest_neighbours_in_a_dense_cluster(spark):
+    # 2,000 different points within some ten metres, and a few around the world.
+    import random
+    pick = random.Random(6)
+    pts = [(i, 40 + pick.random() * 1e-4, -105 + pick.random() * 1e-4) for i in range(2000)]
+    pts += [(3000, 40.01, -105.0), (3001, -40.0, 179.99), (3002, -40.0, -179.99), (3003, 89.9, 10.0)]
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(pts, "id long, lat double, lon double"), 3, most=16).collect():
+        got.setdefault(r.id, {})[r.rank] = r.peer_id
+
+    def km(a, b):
+        la, lb, d = math.radians(a[1]), math.radians(b[1]), math.radians(b[2] - a[2])
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(d / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    for p in pts[::97] + pts[-4:]:
+        want = [q[0] for q in sorted((q for q in pts if q is not p), key=lambda q: (km(p, q), q[0]))[:3]]
+        assert [got[p[0]][i] for i in (1, 2, 3)] == want
+    assert len(got) == len(pts)
+
+
 def test_nearest_neighbours_with_few_points(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 10.0)], "id long, lat double, lon double")
     assert sorted((r.id, r.rank, r.peer_id) for r in nearest_neighbours(df, 5).collect()) == \
