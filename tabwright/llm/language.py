@@ -49,6 +49,8 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray  # CELLS + 1 rows (the last is the bias), one column a language
     temperature: float = 1.0
+    #: All but one in a thousand held-out texts score higher; below it a prediction is a guess.
+    least_score: float = 0.0
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Cells and unit-length TF-IDF values of a text, the bias last."""
@@ -96,7 +98,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     The IDF covers every labelled text.  The regression is fitted on at most
     ``most_rows`` of them, chosen by a hash of the text in equal numbers for
     each language as far as there are so many; a fifth of these only set the
-    temperature.  Rows with a null text or label teach nothing.
+    temperature and the least score.  Rows with a null text or label teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         "text is not null and label is not null and text rlike '\\\\p{L}'")
@@ -113,6 +115,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     scores = [v @ model.weights[c] for c, v, h in zip(cells, values, held) if h]
     if scores:
         model.temperature = _calibrate(np.array(scores), np.array(labels)[held])
+        model.least_score = float(np.quantile(softmax(np.array(scores) / model.temperature).max(axis=1), 0.001))
     return model
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +24,39 @@ from tabwright.io import read_table
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: Runs of white space from this length on would exhaust the tokenizer's stack, so they are encoded apart.
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def load_encoding(path: str):
+def load_encoding(path: str, split: str = SPLIT):
     """A byte-level tokenizer from a rank file; the id after its last one is free for the end token."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+class TextEncoder:
+    """Token ids of whole texts, whatever white space they hold."""
+
+    def __init__(self, path: str) -> None:
+        self.path, self.encoding, self.unsplit = path, load_encoding(path), None
+
+    def encode(self, text: str) -> list[int]:
+        """The ids that the tokenizer gives.
+
+        Its pattern takes a run of white space as one piece, but leaves the last
+        character to the word that follows.
+        """
+        ids, at = [], 0
+        for run in LONG_RUN.finditer(text):
+            if self.unsplit is None:
+                self.unsplit = load_encoding(self.path, r"[\s\S]+")
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:run.start()]) + self.unsplit.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:]) if at else self.encoding.encode_ordinary(text)
 
 
 class CapacityTree:
@@ -91,7 +116,8 @@ def pack_tokens(documents: DataFrame, ranks_path: str, length: int = 2048, chunk
     it holds no more than one chunk and neighbours in the input stay close.
     Every document ends with the end token (the first id after the vocabulary),
     which also fills rows up.  Texts that are null or empty have no tokens and
-    take no place; repeated rows are packed as often as they come.
+    take no place; repeated rows are packed as often as they come.  White space
+    of any length is kept.
 
     Returns one row per matrix of up to ``matrix_rows`` rows:
 
@@ -104,8 +130,8 @@ def pack_tokens(documents: DataFrame, ranks_path: str, length: int = 2048, chunk
     kind = documents.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(ranks_path)
-        end = encoding.max_token_value + 1
+        encoder = TextEncoder(ranks_path)
+        end = encoder.encoding.max_token_value + 1
         dtype = "<u2" if end < 1 << 16 and length <= 1 << 16 else "<u4"
         pieces: list[tuple] = []  # (document, first token, ids)
         held = 0
@@ -113,7 +139,7 @@ def pack_tokens(documents: DataFrame, ranks_path: str, length: int = 2048, chunk
             for doc, text in zip(batch["id"], batch["text"]):
                 if not text:
                     continue
-                ids = np.array([*encoding.encode_ordinary(text), end], dtype=dtype)
+                ids = np.array([*encoder.encode(text), end], dtype=dtype)
                 pieces += [(doc, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= chunk_tokens:

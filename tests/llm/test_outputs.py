@@ -1,6 +1,7 @@
 """Packing, mixing, archives, page texts and vector search on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -40,6 +41,20 @@ def test_packed_rows_give_every_text_back(spark):
     assert {d: encoding.decode(ids[:-1]) for d, ids in whole.items()} == {d: t for d, t in texts.items() if t}
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "\t" * 1_000_000 + " b"], ids=["spaces", "line feeds", "tabs"])
+def test_endless_white_space_keeps_every_character(text):
+    encoder = packing.TextEncoder(packing.default_ranks())
+    assert encoder.encoding.decode(encoder.encode(text)) == text
+
+
+def test_runs_encoded_apart_change_no_id(monkeypatch):
+    encoder, pick = packing.TextEncoder(packing.default_ranks()), random.Random(1)
+    monkeypatch.setattr(packing, "LONG_RUN", re.compile(packing.LONG_RUN.pattern.replace("10000", "4")))
+    for _ in range(5000):
+        text = "".join(pick.choice("   \n\n\t\xa0\u3000ab1.'s\x1cé") for _ in range(pick.randint(0, 30)))
+        assert encoder.encode(text) == encoder.encoding.encode_ordinary(text)
+
+
 def test_schedule_stays_within_one_block_of_each_share():
     slots = mixing.apportion({"a": 0.5, "b": 0.3, "c": 0.19, None: 0.0}, 200)
     given = dict.fromkeys(slots, 0)
