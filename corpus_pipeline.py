@@ -16,16 +16,20 @@ from tabwright.llm.language import identify_language, train_language_model
 from tabwright.llm.mixing import mix_sources
 from tabwright.llm.ngram_join import keep_one_per_group
 from tabwright.llm.packing import default_ranks, pack_tokens
-from tabwright.runtime import cut_lineage
-
-#: A language is only rejected as a guess below this probability.
-LEAST_SCORE = 0.3
-
+from tabwright.runtime import cut_lineage, release
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go."""
-    guessed = identify_language(docs, train_language_model(docs))
-    return guessed.where(f"lang_pred <> 'und' and score >= {LEAST_SCORE}").select(*docs.columns)
+    """Documents in a language that the labelled ones teach; those without a letter go, and so do mere guesses.
+
+    How low a score makes a guess is learned from labelled texts that were held out.  Where
+    no document has a label, no language is known and all documents stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    # The documents travel in a column of their own, as they may have one named like a result.
+    guessed = identify_language(docs.select(F.struct("*").alias("document"), "text"), model)
+    return guessed.where((F.col("lang_pred") != "und") & (F.col("score") >= model.least_score)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each on the written result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        done = docs
+        docs = cut_lineage(stage(spark, done, sf_dir))
+        release(done)  # the stage before; the documents table itself isn't touched
     return STAGES[-1][1](spark, docs, sf_dir)
