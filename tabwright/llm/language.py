@@ -49,7 +49,7 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray  # CELLS + 1 rows (the last is the bias), one column a language
     temperature: float = 1.0
-    #: All but one in a thousand held-out texts score higher; below it a prediction is a guess.
+    #: Below this, a score is much nearer to chance than to that of any held-out text.
     least_score: float = 0.0
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     scores = [v @ model.weights[c] for c, v, h in zip(cells, values, held) if h]
     if scores:
         model.temperature = _calibrate(np.array(scores), np.array(labels)[held])
-        model.least_score = float(np.quantile(softmax(np.array(scores) / model.temperature).max(axis=1), 0.001))
+        chance, lowest = 1 / len(languages), softmax(np.array(scores) / model.temperature).max(axis=1).min()
+        model.least_score = float(chance + (lowest - chance) / 4)
     return model
 
 
