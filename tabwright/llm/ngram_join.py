@@ -132,7 +132,7 @@ def _placed(documents: DataFrame, id_col: str, text_col: str, length: int = 5, p
     postings = cut_lineage(_shared_prefixes(docs, _frequency_classes(read), length, percent))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return _verify(pairs, _whole_sets(docs, sets, pairs, length), percent)
+        return _verify(docs, sets, pairs, length, percent)
 
     groups = _groups_of_sets(postings, verify, percent)
     return (sets.join(groups, sets["key"] == groups["node"], "left")
@@ -228,26 +228,11 @@ def _shared_prefixes(docs: DataFrame, classes: np.ndarray, length: int, percent:
     rows = docs.select("text").mapInPandas(
         cut, "token long, key long, n int, at int, tail long, frequent boolean")
     part = Window.partitionBy("token", F.when(F.col("frequent"), F.pmod("key", F.lit(64))))
-    shared = F.col("frequent") | (F.min("key").over(part) != F.max("key").over(part))
-    return rows.withColumn("shared", shared).where("shared").drop("shared", "frequent").dropDuplicates(["token", "key"])
-
-
-def _whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, length: int) -> DataFrame:
-    """(key, n, grams) of every set in a pair, from one document each."""
-    def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingle = Shingler(length)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch[at:at + 500]
-                grams = [shingle(t).view(np.int64) for t in part["text"]]
-                yield pd.DataFrame({"key": part["key"].array, "n": [len(g) for g in grams], "grams": grams})
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = cut_lineage(sets.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "print")).alias("d"))
-                      .select("key", "d.id", "d.print"))
-    few = F.broadcast(one) if one.count() <= BROADCAST_IDS else one
-    chosen = docs.alias("t").join(few.alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
-    return chosen.select("key", "text").mapInPandas(gram_sets, "key long, n int, grams array<long>")
+    # The smaller set of a similar pair has their first common n-gram in an even shorter prefix.
+    early = F.expr(f"at <= n - ceil({2 * percent} * n / {100 + percent})")
+    shared = F.col("frequent") | (F.min("key").over(part) != F.max("key").over(part)) & F.max(early).over(part)
+    again = F.coalesce(F.lag("key").over(part.orderBy("key")) == F.col("key"), F.lit(False))
+    return rows.withColumns({"shared": shared, "again": again}).where("shared and not again").drop("shared", "again", "frequent")
 
 
 def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -259,23 +244,26 @@ def _groups_of_sets(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
             postings.join(groups, postings["key"] == groups["node"], "left"))
         label = F.col("key") if groups is None else F.coalesce("component", "key")
         labelled = cut_lineage(labelled.select("token", "key", "n", "at", "tail", label.alias("label")))
-        members = labelled.groupBy("token", "label").agg(F.count("*").alias("m"))
-        tokens = members.groupBy("token").agg(F.sum("m").alias("m"), F.max(F.struct("m", "label")).alias("most"))
-        rest = F.sum(F.col("m") * (F.col("m") - F.col("most.m")))
-        still_open, n = tokens.agg(F.coalesce(rest, F.lit(0)), F.coalesce(F.sum("m"), F.lit(0))).first()
-        last = still_open <= 4 * n or (open_before is not None and still_open > 0.8 * open_before)
+        # At first every set is a group of its own, so there is nothing to add up.
+        members = (labelled.select("token", "label", F.lit(1).cast("long").alias("m")) if groups is None else
+                   labelled.groupBy("token", "label").agg(F.count("*").alias("m")))
+        # N-grams whose sets are all connected need no more pairs.
+        tokens = cut_lineage(members.groupBy("token").agg(F.sum("m").alias("m"), F.max(F.struct("m", "label")).alias("most"))
+                             .where("m > most.m").select("token", "m", F.col("most.m").alias("inside"), F.col("most.label").alias("main")))
+        still_open = tokens.agg(F.coalesce(F.sum(F.expr("m * (m - inside)")), F.lit(0))).first()[0]
+        last = still_open <= 4 * labelled.count() or (open_before is not None and still_open > 0.8 * open_before)
         open_before = still_open
         if last:  # everything that is still open, however much it is
-            main = tokens.where("m > most.m").select("token", F.col("most.label").alias("main"))
-            sides = labelled.join(main, "token").withColumn("outside", F.col("label") != F.col("main"))
+            sides = labelled.join(tokens.select("token", "main"), "token").withColumn("outside", F.col("label") != F.col("main"))
             pairs = _meet(sides.where("outside"), sides, percent, "not y.outside or x.key < y.key")
         else:
             pairs = _meet(_delegates(labelled), labelled, percent)
         pairs = cut_lineage(pairs)
+        release(labelled)
+        release(tokens)
         found = verify(pairs)
         links = cut_lineage(found if links is None else links.union(found))
         groups = cut_lineage(connected_components(links, "a", "b"))
-        release(labelled)
         release(pairs)
         if last:
             return groups
@@ -317,13 +305,40 @@ def _meet(few: DataFrame, all_rows: DataFrame, percent: int, once: str = "true")
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
 
 
-def _verify(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    first = whole.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    second = whole.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (pairs.join(first, "a").join(second, "b")
-            .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
+def _verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough.
+
+    The set that stands in more pairs stays where it is hashed to; the other one is
+    sent there, once for each of its pairs.  Sets are read again from one document each.
+    """
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").count()
+    one = cut_lineage(sets.join(degree, "key").groupBy("key", "count").agg(F.min(F.struct("id", "print")).alias("d"))
+                      .select("key", "count", "d.id", "d.print"))
+    ends = [one.select(F.col("key").alias(end), F.struct("count", "key").alias(f"of_{end}")) for end in "ab"]
+    directed = cut_lineage(pairs.join(ends[0], "a").join(ends[1], "b").select(
+        F.greatest("of_a", "of_b")["key"].alias("hub"), F.least("of_a", "of_b")["key"].alias("key")))
+    hubs = _gram_sets(docs, one.join(directed.select(F.col("hub").alias("key")).distinct(), "key", "left_semi"), length)
+    sent = _gram_sets(docs, one.join(directed.select("key").distinct(), "key", "left_semi"), length)
+    pair = (directed.join(sent, "key")
+            .join(hubs.select(F.col("key").alias("hub"), F.col("grams").alias("hub_grams")), "hub"))
+    both = F.size(F.array_intersect("grams", "hub_grams"))
+    return (pair.where(100 * both >= percent * (F.size("grams") + F.size("hub_grams") - both))
+            .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")))
+
+
+def _gram_sets(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """(key, grams) of the chosen sets, given as (key, id, print) of one document each."""
+    def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingle = Shingler(length)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch[at:at + 500]
+                yield pd.DataFrame({"key": part["key"].array, "grams": [shingle(t).view(np.int64) for t in part["text"]]})
+
+    chosen = cut_lineage(chosen)
+    few = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
+    found = docs.alias("t").join(few.alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
+    return found.select("key", "text").mapInPandas(gram_sets, "key long, grams array<long>")
 
 
 def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
