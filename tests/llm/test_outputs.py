@@ -156,3 +156,31 @@ def test_vectors_of_another_length_do_not_displace_the_rest(spark):
     got = neighbours.nearest_by_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
                                        "vec_id in (0, 8, 10)", k=3).collect()
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (8, 1, 9)]
+
+
+def test_clustered_vectors_need_less_of_a_larger_table():
+    random_numbers = np.random.default_rng(5)
+    shares = []
+    for clusters in (50, 5000):
+        centres = random_numbers.normal(size=(min(clusters, 200), 64))
+        near = centres + 0.2 * random_numbers.normal(size=centres.shape)
+        unit = [x / np.linalg.norm(x, axis=1, keepdims=True) for x in (centres, near)]
+        rotations = 1 + int(np.log(10 * clusters) / np.log(128))
+        shares.append(neighbours.cheapest_setting(list(zip(*unit)), rotations, 0.95).compared)
+    assert shares[1] < shares[0] < 0.2
+
+
+def test_search_finds_most_neighbours_of_given_vectors(spark, data_root):
+    vectors = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet")
+    got = neighbours.nearest_by_cosine(vectors, "vec_id % 10 = 0").collect()
+    rows = vectors.where("embedding is not null").select("vec_id", "embedding").collect()
+    ids, x = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found, asked = {(r.query_id, r.vec_id) for r in got}, np.flatnonzero(ids % 10 == 0)
+    best = {(int(ids[q]), int(ids[i])) for q in asked for i in np.argsort(-np.where(ids == ids[q], -2, x @ x[q]))[:5]}
+    assert len(best & found) >= 0.9 * len(best)
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    nothing = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
+    assert neighbours.nearest_by_cosine(nothing, "true").count() == 0
