@@ -30,7 +30,11 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement alert banner breadc
                         "navigation newsletter notice pagination popup promo promoted related replies search share "
                         "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that hold the content whatever their classes tell about the page (``has-sidebar``, ``comments-open``).
-CONTENT = frozenset("html body main article".split())
+CONTENT = frozenset("html body main".split())
+#: Articles' classes tell about them too (``no-comments``), so only whole names count, and the usual ones of one comment.
+COMMENT = re.compile(r"comment-(?:body|\d+)")
+#: Elements that name what follows.  Many pages have the same ones ("Ingredients"), so alone they are no template.
+LABELS = "h[1-6]|dt|th|caption|summary|legend"
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer "
                    "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol option p pre section summary table tbody td "
@@ -41,13 +45,20 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9-]*)([^<>]*)>|<[!?/][^<>]*>|[^<]+|<", re.I | re.S)
+                   r"|<(/?)([a-z][a-z0-9-]*)((?:[^'\"<>]|\"[^\"]*\"|'[^']*')*+|[^<>]*)>|<[!?/][^<>]*>|[^<]+|<", re.I | re.S)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Branches with no node above this importance are taken out.
 LEAST_IMPORTANCE = 0.2
 
 
+def _is_aside(name: str, tag: str) -> bool:
+    """Whether a class, id or role says that its element is no content."""
+    if tag == "article":
+        return name in ASIDE_WORDS or COMMENT.fullmatch(name) is not None
+    return re.split(r"[^a-z]", name, maxsplit=1)[0] in ASIDE_WORDS
+
+
 def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
     """(path, text, whether in an article) of each block that may be content, in page order.
 
@@ -94,8 +105,7 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
             if at is not None and not inside:
                 close(at)
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(token[4])).lower()
-        aside = tag in ASIDE or tag not in CONTENT and any(
-            re.split(r"[^a-z]", name, maxsplit=1)[0] in ASIDE_WORDS for name in marks.split())
+        aside = tag in ASIDE or tag not in CONTENT and any(_is_aside(name, tag) for name in marks.split())
         outer = stack[-1] if stack else ("", "", False)
         if tag in BLOCKS or aside:
             end_block()
@@ -108,10 +118,12 @@ def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
 
 
 def article_blocks(page: str | None) -> list[tuple[str, str]]:
-    """Blocks of the article or main element, or of the whole page if it has neither."""
+    """Blocks of the article and main elements, or of the whole page if most of its text is outside them."""
     blocks = text_blocks(page)
     inside = [(path, text) for path, text, article in blocks if article]
-    return inside or [(path, text) for path, text, _ in blocks]
+    if 2 * sum(len(text) for _, text in inside) >= sum(len(text) for _, text, _ in blocks):
+        return inside
+    return [(path, text) for path, text, _ in blocks]
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
@@ -121,7 +133,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
     found on c of the host's m different pages has entropy log c / log m; one less
     the mean entropy of its texts, or of its sequences, is the path's importance,
     whichever is more.  Copies of a page count once; a single page has nothing to
-    be compared with, so its host has no row.
+    be compared with, so its host has no row.  A heading or label goes only with
+    the branch around it.
     """
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,7 +161,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
                 .select("host", "importance", F.explode(F.transform(
                     F.sequence(F.lit(2), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))).alias("branch"))
                 .groupBy("host", "branch").agg(F.max("importance").alias("importance")))
-    return (branches.where(f"importance < {LEAST_IMPORTANCE}").groupBy("host")
+    label = F.substring_index("branch", "/", -1).rlike(rf"^(?:{LABELS})(?:\.|$)")
+    return (branches.where(f"importance < {LEAST_IMPORTANCE}").where(~label).groupBy("host")
             .agg(F.collect_set("branch").alias("branches")))
 
 
@@ -158,7 +172,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     Blocks are joined by a line feed.  A page that would lose more than half of
     its text to its site's template keeps it.  Null and empty pages have an
-    empty text; pages without a host are taken as one site.
+    empty text; pages without a host are taken as one site.  Repeated rows have
+    one result each.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))

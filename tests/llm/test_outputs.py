@@ -126,6 +126,39 @@ def test_two_pages_are_enough_to_know_a_template(spark):
     assert {r.text for r in got} == {"Story 0 goes on and on", "Story 1 goes on and on"}
 
 
+def test_headings_that_pages_share_stay_in_the_article(spark):
+    page = ("<body><div class=box><h3>Our shop</h3><p>Buy our pans today</p></div><article><h1>Dish {0}</h1><h2>Ingredients</h2>"
+            "<p>{0} eggs and a good deal of flour</p><h2>Method</h2><p>Stir it {0} times, then bake it</p></article></body>")
+    rows = [(i, "https://food.example/a", page.format(i)) for i in range(6)] * 2 + [(9, None, None), (10, "x", "")]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = [f"Dish {i}\nIngredients\n{i} eggs and a good deal of flour\nMethod\nStir it {i} times, then bake it" for i in range(6)]
+    assert sorted(r.text for r in got) == sorted(expected * 2 + ["", ""])
+
+
+def test_headings_of_a_template_box_go_with_it(spark):
+    page = "<div class=box><h3>Our shop</h3><p>Buy our pans</p></div><div class=story><p>Story {0} goes on and on, for {0} pages</p></div>"
+    rows = [(i, "https://food.example/a", page.format(i)) for i in range(6)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Story {i} goes on and on, for {i} pages" for i in range(6)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div><p>The story itself stands outside and is long</p></div><article><p>Teaser</p></article>",
+     "The story itself stands outside and is long\nTeaser"),
+    ("<article><p>The story</p></article><article class=comment><p>First!</p></article>", "The story"),
+    ("<article><p>The story</p><article id=comment-12><p>First!</p></article></article>", "The story"),
+    ("<p title='1 > 0'>One is more</p>", "One is more"),
+    ('<p title="a > b" class="x">More</p><p class="odd>Kept</p>', "More\nKept"),
+    ("<p>" + "long " * 200_000 + "</p>", ("long " * 200_000).strip()),
+])
+def test_what_belongs_to_the_text(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_no_pages_have_no_texts(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 @pytest.mark.parametrize("block_rows", [8192, 20])
 def test_neighbours_against_all_pairs(spark, block_rows):
     random_numbers = np.random.default_rng(2)
