@@ -57,43 +57,41 @@ def transpose_cells(cells: DataFrame, row: str = "row_idx", column: str = "col_i
     return cells.withColumnsRenamed({row: "_t", column: row}).withColumnRenamed("_t", column)
 
 
-def promote_header(cells: DataFrame, table_key: Sequence[str], row: str, column: str,
-                   value: str, null_label: str, label: str = "label") -> DataFrame:
+def pack(df: DataFrame, key: Sequence[str], columns: Sequence[str], packed: str) -> DataFrame:
+    """One row per key with its rows' other columns as an array of structs."""
+    return df.groupBy(*[col(k) for k in key]).agg(F.collect_list(F.struct(*[col(c) for c in columns])).alias(packed))
+
+
+def promote_header(tables: DataFrame, table_key: Sequence[str], cells: str, row: str, column: str,
+                   value: str, null_label: str, label: str = "label", packed: str = "facts") -> DataFrame:
     """Use the first column of each table's rows as labels (a sideways header).
 
-    For each table, the label of row r is its ``column == 0`` value; a null
-    label becomes ``null_label``; when labels repeat, the lowest row with
-    that label is used.  Output: one row per table, body column (>= 1) and
-    distinct label, with the cell value (null when the cell is absent).
+    ``tables`` has one row per table, its ``cells`` an array of (row, column, value)
+    structs; :func:`pack` makes one of a cell table.  The label of row r is its
+    ``column == 0`` value; a null label becomes ``null_label``; when labels repeat, the
+    lowest row with that label is used.  Output: one row per table and body column
+    (>= 1) with the array ``packed`` of (label, value), one for each distinct label; the
+    value is null when the cell is absent.
 
-    One exchange on the table key serves every step: windows per table, per
-    row and per label find each label's first row, and a header row that
-    lacks some of the table's body columns emits null cells for them.  The
-    only arrays built hold one table's column numbers.
+    Every step works within one row, so nothing is shuffled or sorted.
     """
-    keys = [col(k) for k in table_key]
-    c = (cells.select(*keys, col(row).alias("_row"), col(column).alias("_col"),
-                      col(value).alias("_value"))
-         .repartition(*keys))
-    by_table = Window.partitionBy(*keys)
-    by_row = Window.partitionBy(*keys, F.col("_row"))
-    body_col = F.when(F.col("_col") >= 1, F.col("_col"))
-    c = c.withColumns({
-        "_bodies": F.collect_set(body_col).over(by_table),
-        "_present": F.collect_set(body_col).over(by_row),
-        "_label": F.max(F.when(F.col("_col") == 0, F.coalesce(F.col("_value"), F.lit(null_label))))
-                   .over(by_row),
-    })
-    c = c.where(F.col("_label").isNotNull())
-    c = c.withColumn("_first", F.min("_row").over(Window.partitionBy(*keys, F.col("_label"))))
-    header = c.where(F.col("_row") == F.col("_first"))
-    cell = F.struct(F.col("_col").alias("_c"), F.col("_value").alias("_v"))
-    missing = F.transform(F.array_sort(F.array_except("_bodies", "_present")),
-                          lambda x: F.struct(x.alias("_c"), F.lit(None).cast("string").alias("_v")))
-    emitted = F.when(F.col("_col") >= 1, F.array(cell)).when(F.col("_col") == 0, missing)
-    out = header.select(*keys, "_label", F.explode(emitted).alias("_e"))
-    return out.select(*keys, F.col("_e._c").alias(column), F.col("_label").alias(label),
-                      F.col("_e._v").alias(value))
+    def once(expression: Column, use) -> Column:
+        """``use`` of an expression that is evaluated a single time."""
+        return F.transform(F.array(expression), use)[0]
+
+    heads = F.transform(F.filter(cells, lambda x: x[column] == 0),
+                        lambda x: F.struct(F.coalesce(x[value], F.lit(null_label)).alias("label"), x[row].alias("row")))
+    firsts = once(F.array_sort(heads), lambda h: F.filter(
+        h, lambda x, i: (i == 0) | (F.get(h, i - 1)["label"] != x["label"])))
+    numbers = F.array_distinct(F.transform(F.filter(cells, lambda x: x[column] >= 1), lambda x: x[column]))
+
+    def facts(own: Column, labels: Column) -> Column:
+        return F.transform(labels, lambda f: F.struct(
+            f["label"].alias(label), F.get(F.filter(own, lambda x: x[row] == f["row"]), F.lit(0))[value].alias(value)))
+
+    bodies = once(firsts, lambda labels: F.transform(numbers, lambda n: F.struct(
+        n.alias(column), once(F.filter(cells, lambda x: x[column] == n), lambda own: facts(own, labels)).alias(packed))))
+    return tables.select(*[col(k) for k in table_key], F.inline(bodies))
 
 
 def period_change(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tabwright.functions.scalar import map_values, safe_ratio
 from tabwright.io import read_table
 from tabwright.operators.joins import attach_by_position
-from tabwright.operators.reshape import promote_header
+from tabwright.operators.reshape import pack, promote_header
 from tabwright.operators.windows import latest_per_group
 from tabwright.runtime import cut_lineage, release, scratch_path
 from tabwright.sinks.keyed_table import merge_latest, read_keyed
 from tabwright.sinks.publication import Version, publication, read_published
-from tabwright.sources.html_cells import html_table_cells
+from tabwright.sources.html_cells import html_table_cells, html_tables
 
 # Label of the blank corner cell, which heads the row of body names.
 NAME_LABEL = "Planet Name"
@@ -42,61 +42,86 @@ def fact_sheet_cells_query(spark: SparkSession, root: str) -> DataFrame:
     return build_cells(read_table(spark, root, "fact_pages"))
 
 
+def _labelled(tables: DataFrame) -> DataFrame:
+    """One row (page_id, body_idx, facts) per body of each page's first table."""
+    first = tables.where(F.col("table_idx") == 0)
+    return (promote_header(first, ["page_id"], "cells", "row_idx", "col_idx", "value", NAME_LABEL)
+            .withColumnRenamed("col_idx", "body_idx"))
+
+
+def labelled_bodies(pages: DataFrame) -> DataFrame:
+    """One row (page_id, body_idx, facts) per body of every page; ``facts`` holds its (label, value) pairs.
+
+    A page's table stays in one row from the parser on, so no cell is shuffled.
+    """
+    return _labelled(html_tables(pages.select("page_id", "html")))
+
+
+def _fact_rows(bodies: DataFrame) -> DataFrame:
+    return bodies.select("page_id", "body_idx", F.inline("facts"))
+
+
 def build_transpose(cells: DataFrame) -> DataFrame:
-    """Each page's first table turned to (page_id, body_idx, label, value) rows."""
-    first = cells.where(F.col("table_idx") == 0)
-    out = promote_header(first, ["page_id"], "row_idx", "col_idx", "value", NAME_LABEL)
-    return out.select("page_id", F.col("col_idx").alias("body_idx"), "label", "value")
+    """Each page's first table turned to (page_id, body_idx, label, value) rows, from a cell table."""
+    return _fact_rows(_labelled(pack(cells, ["page_id", "table_idx"], ["row_idx", "col_idx", "value"], "cells")))
 
 
 def fact_sheet_transpose_query(spark: SparkSession, root: str) -> DataFrame:
     """Sideways first tables as rows per body, with labels promoted to names."""
-    return build_transpose(build_cells(read_table(spark, root, "fact_pages")))
+    return _fact_rows(labelled_bodies(read_table(spark, root, "fact_pages")))
 
 
 def _clean(c: Column) -> Column:
     """Delete every '*', then a value of exactly 'Unknown' becomes null."""
-    s = F.regexp_replace(c, r"\*", "")
+    s = F.replace(c, F.lit("*"), F.lit(""))
     return F.when(s == F.lit(UNKNOWN), F.lit(None)).otherwise(s)
 
 
-def typed_bodies(transposed: DataFrame) -> DataFrame:
-    """One row per (page_id, body_idx): cleaned text and typed value of each measurement.
+def typed_bodies(bodies: DataFrame) -> DataFrame:
+    """Cleaned text and typed value of each measurement of :func:`labelled_bodies`.
 
     Text columns keep the cleaned value as ``_raw_<name>`` beside the typed
     column so that failed casts can be quarantined with their text.
     """
-    wide = (transposed.groupBy("page_id", "body_idx")
-            .agg(*[F.max(F.when(F.col("label") == lab, F.col("value"))).alias(f"_raw_{name}")
-                   for name, lab, _ in FACT_COLUMNS]))
+    def fact(lab: str) -> Column:
+        return F.array_max(F.transform(F.filter("facts", lambda x: x["label"] == lab), lambda x: x["value"]))
+
+    # Inlined, so that each label is looked up once however often its value is used.
+    found = F.struct(*[fact(lab).alias(f"_raw_{name}") for name, lab, _ in FACT_COLUMNS])
+    wide = (bodies.select("page_id", "body_idx", F.inline(F.array(found)))
+            .withColumns({f"_raw_{name}": _clean(F.col(f"_raw_{name}")) for name, _, _ in FACT_COLUMNS}))
     exprs = {}
     for name, _, typ in FACT_COLUMNS:
-        raw = _clean(F.col(f"_raw_{name}"))
-        wide = wide.withColumn(f"_raw_{name}", raw)
         if typ == "string":
             exprs[name] = F.col(f"_raw_{name}")
         elif typ == "boolean":
             exprs[name] = map_values(F.col(f"_raw_{name}"), YES_NO)
         else:
-            exprs[name] = F.regexp_replace(F.col(f"_raw_{name}"), ",", "").try_cast(typ)
+            exprs[name] = F.replace(F.col(f"_raw_{name}"), F.lit(","), F.lit("")).try_cast(typ)
     return wide.withColumns(exprs)
 
 
+def _packed_facts(transposed: DataFrame) -> DataFrame:
+    return pack(transposed, ["page_id", "body_idx"], ["label", "value"], "facts")
+
+
 def build_ingest(transposed: DataFrame) -> DataFrame:
-    """Typed body rows with eight measurements."""
-    return _measurements(typed_bodies(transposed))
+    """Typed body rows with eight measurements, from (page_id, body_idx, label, value) rows."""
+    return measurements(typed_bodies(_packed_facts(transposed)))
 
 
-def _measurements(typed: DataFrame) -> DataFrame:
+def measurements(typed: DataFrame) -> DataFrame:
+    """The typed columns of :func:`typed_bodies`."""
     return typed.select("page_id", F.col("body_idx").cast("int"), *[name for name, _, _ in FACT_COLUMNS])
 
 
 def build_ingest_quarantine(transposed: DataFrame) -> DataFrame:
     """Measurement values that are present after cleaning but fail their cast."""
-    return _failed_casts(typed_bodies(transposed))
+    return failed_casts(typed_bodies(_packed_facts(transposed)))
 
 
-def _failed_casts(typed: DataFrame) -> DataFrame:
+def failed_casts(typed: DataFrame) -> DataFrame:
+    """One row (page_id, body_idx, column, raw) per value of :func:`typed_bodies` that failed its cast."""
     failures = F.array(*[
         F.when(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull(),
                F.struct(F.lit(name).alias("column"), F.col(f"_raw_{name}").alias("raw")))
@@ -108,7 +133,7 @@ def _failed_casts(typed: DataFrame) -> DataFrame:
 
 def typed_body_rows(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per body of every fetched page, as a lazy view."""
-    return build_ingest(fact_sheet_transpose_query(spark, root))
+    return measurements(typed_bodies(labelled_bodies(read_table(spark, root, "fact_pages"))))
 
 
 def write_bodies(version: Version, pages: DataFrame) -> DataFrame:
@@ -116,9 +141,9 @@ def write_bodies(version: Version, pages: DataFrame) -> DataFrame:
 
     The pages are parsed once for both.  Returns the bodies as written.
     """
-    typed = cut_lineage(typed_bodies(build_transpose(build_cells(pages))))
-    version.write("failed_values", _failed_casts(typed))
-    bodies = version.write("bodies", _measurements(typed))
+    typed = cut_lineage(typed_bodies(labelled_bodies(pages)))
+    version.write("failed_values", failed_casts(typed))
+    bodies = version.write("bodies", measurements(typed))
     release(typed)
     return bodies
 

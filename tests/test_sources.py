@@ -2,17 +2,20 @@
 
 import io
 import os
+import re
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 import pytest
 
-from tabwright.plans.factsheet import build_ingest, build_ingest_quarantine, build_transpose
+from tabwright.plans.factsheet import (build_ingest, build_ingest_quarantine, build_transpose, fact_sheet_transpose_query,
+                                       typed_body_rows)
 from tabwright.plans.workbooks import build_duplicate_files, build_varlist, build_varlist_quarantine
 from tabwright.runtime import scratch_path
 from tabwright.schemas import PEPPERS_REQUIRED, PEPPERS_SCHEMA
 from tabwright.sources.csv_ingest import ingest_csv_folder, read_csv_folder, read_ingested
-from tabwright.sources.html_cells import html_table_cells, parse_cells
+from tabwright.sources.html_cells import _tables_of_batches, html_table_cells, parse_cells
 
 # Made-up pepper files for the test, with deliberately broken lines.
 GOOD = ('pepper_id,name,species,origin,min_shu,max_shu\n'
@@ -122,6 +125,21 @@ def test_fact_sheet_cleaning_and_quarantine(spark):
                  (2, "SurfacePressure"): "Unknown origin"}
 
 
+def test_parsed_cells_are_handed_on_in_small_batches():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(5000)), "html": [PAGE] * 5000})
+    found = list(_tables_of_batches(iter([pages])))
+    cells = len(parse_cells(PAGE))
+    assert sum(len(c) for b in found for c in b["cells"]) == 5000 * cells
+    assert max(len(b["cells"].flatten()) for b in found) < 20_000 + cells
+
+
+def test_fact_sheets_are_typed_without_sorting_cells(spark, small):
+    for query in fact_sheet_transpose_query, typed_body_rows:
+        plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in plan
+        assert not re.search("Sort|Window|Aggregate", plan)
+
+
 def _xlsx(sheets, shared=None):
     buf = io.BytesIO()
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
