@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.plans.charges import build_arrivals_per_day
-from tabwright.plans.factsheet import (build_cells, build_ingest, build_ingest_quarantine,
-                                       build_transpose)
+from tabwright.plans.factsheet import failed_casts, labelled_bodies, measurements, typed_bodies
 from tabwright.sources.csv_ingest import ANY_AGE
 from tabwright.sinks.keyed_table import merge_latest, read_keyed
 
@@ -63,11 +62,11 @@ def stream_fact_pages(spark: SparkSession, folder: str, schema: T.StructType, bo
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.select("page_id", "url", "fetched_at", "html")
-        # Bodies and quarantine both read the batch's cells: parse once, keep
+        # Measurements and quarantine both read the batch's bodies: parse once, keep
         # them for the second reader (a lost block is parsed again).
-        tr = build_transpose(build_cells(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = typed_bodies(labelled_bodies(pages)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bodies = build_ingest(tr)
+            bodies = measurements(typed)
             meta = pages.select("page_id", "url", "fetched_at")
             rows = bodies.join(meta, "page_id")
             marker = meta.select("page_id", "url", "fetched_at",
@@ -75,11 +74,11 @@ def stream_fact_pages(spark: SparkSession, folder: str, schema: T.StructType, bo
             rows = rows.unionByName(marker, allowMissingColumns=True)
             merge_latest(spark, bodies_path, rows, ["url"], ["fetched_at", "page_id"],
                          keep_group=True)
-            (build_ingest_quarantine(tr).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+            (failed_casts(typed).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ingest_batch").parquet(quarantine_path))
         finally:
-            tr.unpersist()
+            typed.unpersist()
 
     _run(parquet_stream(spark, folder, schema, files_per_batch), handle, checkpoint)
 
