@@ -11,15 +11,21 @@ win a tie, so even a location holding a third of all points stays linear.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright._shipping import ship_by_value
 from tabwright.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tabwright.runtime import cut_lineage
 
+#: Points and their candidates meet in tiles of so many cells a side.
+TILE = 4
+
 
 def _cells(lat, lon, size):
     return (F.floor((lat + 90.0) / size).cast("long"),
@@ -63,6 +69,52 @@ def _in_cells(points: DataFrame, cells: DataFrame | None, size: float) -> DataFr
     return points.withColumns({"cy": cy, "cx": cx}).join(cells, ["cy", "cx"], "left_semi").select(*points.columns)
 
 
+def _tile(cell):
+    return F.floor(cell / TILE)
+
+
+def _located(active: DataFrame, base_deg: float) -> DataFrame:
+    """The searching points with the size of their cells, their own cell and the columns around the globe."""
+    a = active.withColumn("size", F.lit(base_deg) / F.pow(F.lit(2.0), F.col("level")))
+    acy, acx = _cells(F.col("lat"), F.col("lon"), F.col("size"))
+    return a.withColumns({"acy": acy, "acx": acx, "ncols": F.ceil(F.lit(360.0) / F.col("size")).cast("long")})
+
+
+def _searched_tiles(located: DataFrame) -> DataFrame:
+    """One row per point and tile (ty, tx) that its block of cells reaches into: four for a block of 5 x 5."""
+    around = F.sequence(-F.col("r"), F.col("r"))
+    down = F.array_distinct(F.transform(around, lambda d: _tile(F.col("acy") + d)))
+    across = F.array_distinct(F.transform(around, lambda d: _tile(F.pmod(F.col("acx") + d, F.col("ncols")))))
+    return located.withColumn("ty", F.explode(down)).withColumn("tx", F.explode(across))
+
+
+def _near_pairs(located: DataFrame, offered: DataFrame, radius: float) -> DataFrame:
+    """(id, peer_id, distance_km) of each point and the offered points in its block that may be among its nearest.
+
+    Points meet in tiles of cells, so that few copies of a point are sent around.  Where a point's own
+    cell holds enough others, none beyond the cell's diagonal can be among the nearest, and those pairs end here.
+    """
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("plat"), F.col("plon"), radius)
+    inside = ((F.abs(F.col("cy") - F.col("acy")) <= F.col("r"))
+              & (F.pmod(F.col("cx") - F.col("acx") + F.col("r"), F.col("ncols")) <= 2 * F.col("r")))
+    # The diagonal is at most 1.42 times the side.
+    near = ~F.col("filled") | (F.col("distance_km") <= 1.5 * F.radians("size") * radius)
+    return (_searched_tiles(located).join(offered, ["level", "ty", "tx"]).where(inside & (F.col("peer_id") != F.col("id")))
+            .withColumn("distance_km", distance).where(near).select("id", "peer_id", "distance_km"))
+
+
+def _thinned(pairs: DataFrame, k: int) -> DataFrame:
+    """The pairs without those that have ``k`` nearer ones of the same point in their batch.
+
+    A point's pairs leave the join together, so hardly more than the nearest are left to be sorted and sent.
+    """
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(["distance_km", "peer_id"]).groupby("id", sort=False).head(k)
+
+    return pairs.mapInPandas(nearest, pairs.schema)
+
+
 def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: str = "lat",
                        lon_col: str = "lon", base_deg: float = 8.0, levels: int = 30,
                        radius: float = EARTH_RADIUS_KM, most: int = 12) -> DataFrame:
@@ -97,28 +149,17 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
                           .select("id", "lat", "lon"))
     placed, start = _split_where_crowded(pts, offered, k, base_deg, max(most, k + 1), levels)
     cand = placed.select(F.col("id").alias("peer_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"),
-                         "level", "cy", "cx")
+                         "level", "cy", "cx", _tile(F.col("cy")).alias("ty"), _tile(F.col("cx")).alias("tx"))
+    # Where a point starts, its own cell holds k others at least, and so do the coarser cells around.
     active = (pts.join(start, "id", "left")
               .select("id", "lat", "lon", F.coalesce("level", F.lit(0)).alias("level"),
-                      F.lit(2).alias("r")))
+                      F.lit(2).alias("r"), F.col("level").isNotNull().alias("filled")))
     active = cut_lineage(active)
     done = None
     full_r = int(math.ceil(360.0 / base_deg))
     while active.limit(1).count() > 0:
-        a = active.withColumn("size", F.lit(base_deg) / F.pow(F.lit(2.0), F.col("level")))
-        acy, acx = _cells(F.col("lat"), F.col("lon"), F.col("size"))
-        a = a.withColumns({"acy": acy, "acx": acx,
-                           "ncols": F.ceil(F.lit(360.0) / F.col("size")).cast("long")})
-        offs = F.sequence(-F.col("r"), F.col("r"))
-        probe = (a.withColumn("dy", F.explode(offs)).withColumn("dx", F.explode(offs))
-                 .withColumn("cy", F.col("acy") + F.col("dy"))
-                 .withColumn("cx", F.pmod(F.col("acx") + F.col("dx"), F.col("ncols")))
-                 .select("id", "lat", "lon", "level", "cy", "cx").distinct())
-        pairs = (probe.join(cand, ["level", "cy", "cx"])
-                 .where(F.col("peer_id") != F.col("id"))
-                 .withColumn("distance_km",
-                             haversine_km(F.col("lat"), F.col("lon"), F.col("plat"),
-                                          F.col("plon"), radius)))
+        a = _located(active, base_deg)
+        pairs = _thinned(_near_pairs(a, cand, radius), k)
         w = Window.partitionBy("id").orderBy("distance_km", "peer_id")
         best = cut_lineage(pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                            .select("id", "rank", "peer_id", "distance_km"))
@@ -141,7 +182,7 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
         tested = (a.join(kth, "id", "left")
                   .withColumn("ok", covered | (F.coalesce("found", F.lit(0)) >= k)
                               & (F.col("kth") < bound))
-                  .select("id", "lat", "lon", "level", "r", "ok"))
+                  .select("id", "lat", "lon", "level", "r", "filled", "ok"))
         tested = cut_lineage(tested)
         accepted = best.join(tested.where("ok").select("id"), "id", "left_semi")
         done = accepted if done is None else done.unionByName(accepted)
@@ -149,9 +190,12 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", lat_col: s
             "id", "lat", "lon",
             F.when(F.col("level") > 0, F.col("level") - 1).otherwise(0).alias("level"),
             F.when(F.col("level") > 0, F.col("r"))
-            .otherwise(F.least(F.col("r") * 2, F.lit(full_r))).alias("r"))
+            .otherwise(F.least(F.col("r") * 2, F.lit(full_r))).alias("r"), "filled")
     if done is None:  # no points
         done = pts.where("false").select("id", F.lit(0).alias("rank"), F.col("id").alias("peer_id"),
                                          F.lit(0.0).alias("distance_km"))
     return done.select(F.col("id").alias(id_col), "rank", F.col("peer_id").alias(f"peer_{id_col}"),
                        "distance_km")
+
+
+ship_by_value(__name__)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tabwright.operators.graph import components_by_shared_keys
-from tabwright.operators.neighbours import nearest_neighbours
+from tabwright.operators.neighbours import _located, _near_pairs, _searched_tiles, _thinned, _tile, nearest_neighbours
 from tabwright.operators.ranking import rank_desc_within
 from tabwright.plans import directory, geography
 from tabwright.plans.current import current_directory
@@ -92,6 +92,20 @@ def test_nearest_neighbours_in_a_dense_cluster(spark):
     assert len(got) == len(pts)
 
 
+def test_nearest_neighbours_move_few_rows_per_point(spark):
+    rng = random.Random(5)
+    pts = [(i, rng.uniform(0, 8), rng.uniform(172, 180)) for i in range(600)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double").coalesce(1)
+    searching = _located(df.selectExpr("*", "3 AS level", "2 AS r", "true AS filled"), 8.0)
+    assert _searched_tiles(searching).groupBy("id").count().agg(F.max("count")).first()[0] == 4
+    offered = searching.select(F.col("id").alias("peer_id"), F.col("lat").alias("plat"), F.col("lon").alias("plon"), "level",
+                               F.col("acy").alias("cy"), F.col("acx").alias("cx"), _tile(F.col("acy")).alias("ty"),
+                               _tile(F.col("acx")).alias("tx"))
+    pairs = _near_pairs(searching, offered, 6371.0)
+    left = _thinned(pairs, 5).count()
+    assert 5 * 600 <= left <= 25 * 600 < pairs.count()
+
+
 def test_nearest_neighbours_with_few_points(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 10.0)], "id long, lat double, lon double")
     assert sorted((r.id, r.rank, r.peer_id) for r in nearest_neighbours(df, 5).collect()) == \
