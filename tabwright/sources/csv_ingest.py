@@ -72,8 +72,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
                                                  F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # One row per file split: adaptive execution broadcasts it when it is small.
-    numbered = ided.join(splits.select("_file", "_block", "_first", "_before"),
+    # One row per file split goes to the lines, so these stay in the tasks that read them.
+    numbered = ided.join(F.broadcast(splits.select("_file", "_block", "_first", "_before")),
                          ["_file", "_block"])
     return numbered.select(
         "value", "_file",

@@ -14,7 +14,7 @@ from tabwright.plans.factsheet import (build_ingest, build_ingest_quarantine, bu
 from tabwright.plans.workbooks import build_duplicate_files, build_varlist, build_varlist_quarantine
 from tabwright.runtime import scratch_path
 from tabwright.schemas import PEPPERS_REQUIRED, PEPPERS_SCHEMA
-from tabwright.sources.csv_ingest import ingest_csv_folder, read_csv_folder, read_ingested
+from tabwright.sources.csv_ingest import ingest_csv_folder, number_lines, read_csv_folder, read_ingested, text_lines
 from tabwright.sources.html_cells import _tables_of_batches, html_table_cells, parse_cells
 
 # Made-up pepper files for the test, with deliberately broken lines.
@@ -55,6 +55,25 @@ def test_csv_folder_quarantines_bad_lines(spark):
     assert "min_shu" in q[("b.csv", 5)]
 
 
+def test_lines_are_numbered_where_they_are_read(spark):
+    folder = scratch_path(spark, "numbered-csv")
+    spark.range(0, 3000, 1, 3).write.csv(folder)
+    lines = text_lines(spark, folder)
+    before = {s: spark.conf.get(s, None) for s in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxPartitionBytes")}
+    try:
+        # However large the table of file splits is taken for, and with files in several splits.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        numbered = number_lines(lines)
+        got = numbered.withColumn("task", F.spark_partition_id()).collect()
+        assert numbered.rdd.getNumPartitions() == lines.rdd.getNumPartitions() > 3
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len({r.task for r in got}) > 3
+    assert sorted((int(r.value) % 1000 + 1, r.line_number) for r in got) == [(n, n) for n in range(1, 1001) for _ in range(3)]
+
+
 def test_csv_ingest_resumes_without_reloading(spark):
     folder = scratch_path(spark, "csv-stream")
     out = scratch_path(spark, "csv-out")
