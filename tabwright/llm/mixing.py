@@ -83,6 +83,9 @@ def mixing_order(documents: DataFrame, weights: Mapping | None = None, smoothing
     source = F.col(source_col)
     rows = documents.withColumn("_h", F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")))).withColumn(
         "_part", F.pmod("_h", F.lit(PARTS)).cast("int"))
+    # Numbering and the join below share this key, so that whole rows are sent around once for both.
+    # Inside a struct, null equals null.
+    rows = rows.withColumn("_group", F.struct(source.alias("s"), F.col("_part").alias("p")))
     counts = rows.groupBy(source.alias("_s"), F.col("_part").alias("_p")).agg(F.count("*").alias("_n"))
     sizes = {r["_s"]: r["n"] for r in counts.groupBy("_s").agg(F.sum("_n").alias("n")).collect()}
     slots = apportion({s: n ** smoothing if weights is None else weights.get(s) for s, n in sizes.items()}, cycle)
@@ -92,17 +95,18 @@ def mixing_order(documents: DataFrame, weights: Mapping | None = None, smoothing
     shares = spark.createDataFrame(list(slots.items()), f"_s0 {kind}, _share long")
     earlier = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     parts = (counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-             .join(shares, F.expr("_s <=> _s0")).select("_s", "_p", "_earlier", "_share"))
+             .join(shares, F.expr("_s <=> _s0"))
+             .select(F.struct(F.col("_s").alias("s"), F.col("_p").alias("p")).alias("_group"), "_earlier", "_share"))
     # A cycle has a fixed number of slots, so its schedule is small however large the corpus is.
     schedule = spark.createDataFrame(
         cycle_schedule(slots), f"_s1 {kind}, _turn long, _release0 long, _deadline0 long, _slot0 long")
 
-    number = F.col("_earlier") - 1 + F.row_number().over(Window.partitionBy(source, "_part").orderBy("_h", id_col))
+    within = F.row_number().over(Window.partitionBy("_group").orderBy("_h", id_col))
     whole_cycles = F.floor(F.col("_block") / F.col("_share")) * length
-    return (rows.join(parts, source.eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
-            .withColumn("_number", number)
+    return (rows.withColumn("_within", within).join(parts, "_group")
+            .withColumn("_number", F.col("_earlier") - 1 + F.col("_within"))
             .withColumn("_block", F.floor(F.col("_number") / block_rows))
-            .join(F.broadcast(schedule), F.expr("_s <=> _s1 and _block % _share = _turn"))
+            .join(F.broadcast(schedule), F.expr("_group.s <=> _s1 and _block % _share = _turn"))
             .withColumn("_release", whole_cycles + F.col("_release0"))
             .withColumn("_deadline", whole_cycles + F.col("_deadline0"))
             .withColumn("_slot", whole_cycles + F.col("_slot0"))

@@ -76,6 +76,22 @@ def test_mixing_keeps_every_document_once(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_sends_whole_rows_around_once_to_place_them(spark):
+    docs = spark.createDataFrame([(1, "a", "t"), (2, None, "t")], "doc_id long, source string, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be broadcast
+    try:
+        node, steps = mixing.mixing_order(docs)._jdf.queryExecution().executedPlan().initialPlan(), []
+        while True:  # the documents are on the left of every join
+            steps.append(node.nodeName())
+            if node.children().isEmpty():
+                break
+            node = node.children().apply(0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert steps.count("Exchange") == 1
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "WARC/1.1\r\n and \r\n\r\n text é " * 400
     rows = [(1, "http://a/x y", page), (2, None, page), (3, "u", None), (4, "u", "tiny"), (5, "u", "tiny")]
