@@ -3,7 +3,8 @@
 Two texts that share most of their n-grams must share one among the first few
 of each, in any common order of the n-grams.  Ordered from rare to frequent,
 those first few (the prefix) hardly ever meet by chance, so only they are
-joined; length, positional and suffix filters drop most of what meets, and each
+joined; length, positional and suffix filters drop most of what meets, small
+sketches of whole sets nearly all the rest that met by chance, and each
 surviving pair is verified once on whole sets.
 
 Exact copies are one set, so they are joined as one.  A large group of near
@@ -103,6 +104,17 @@ def _set_key(grams: np.ndarray) -> int:
     return int(_mix(np.array([_mix(grams + np.uint64(len(grams))).sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For every cell of a small table, one bit: whether an odd number of the n-grams falls into it.
+
+    The table has a bit for each n-gram at least.  Half of it laid over the other
+    half is the table of half the size.
+    """
+    cells = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           length: int = 5, percent: int = 75) -> DataFrame:
     """The group of every document under "shares at least ``percent`` % of its n-grams".
@@ -129,10 +141,12 @@ def _placed(documents: DataFrame, id_col: str, text_col: str, length: int = 5, p
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     read = cut_lineage(_read_sets(docs, length))
     sets = read.where("slice is null").select("id", "print", "n", "key")
+    sketches = read.where("slice is null").select("key", "n", "sketch")
     postings = cut_lineage(_shared_prefixes(docs, _frequency_classes(read), length, percent))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return _verify(docs, sets, pairs, length, percent)
+        likely = cut_lineage(_likely_pairs(sketches, pairs, percent))
+        return _verify(docs, sets, likely, length, percent)
 
     groups = _groups_of_sets(postings, verify, percent)
     return (sets.join(groups, sets["key"] == groups["node"], "left")
@@ -140,27 +154,28 @@ def _placed(documents: DataFrame, id_col: str, text_col: str, length: int = 5, p
 
 
 def _read_sets(docs: DataFrame, length: int) -> DataFrame:
-    """Each document's set size and fingerprint, and each task's document frequencies.
+    """Each document's set size, fingerprint and sketch, and each task's document frequencies.
 
     Frequencies come as compressed slices of the cell table in rows of their own.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle, counts = Shingler(length), np.zeros(1 << CELL_BITS, dtype=np.uint32)
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, sketches = [], [], []
             for text in batch["text"]:
                 grams = shingle(text)
                 counts[grams >> np.uint64(64 - CELL_BITS)] += 1
                 sizes.append(len(grams))
                 keys.append(_set_key(grams) if len(grams) else None)
+                sketches.append(_sketch(grams) if len(grams) else None)
             yield pd.DataFrame({"id": batch["id"], "print": batch["print"], "n": sizes, "key": pd.array(keys, dtype="Int64"),
-                                "slice": None, "counts": None})
+                                "sketch": sketches, "slice": None, "counts": None})
         if counts.any():
-            yield pd.DataFrame({"id": None, "print": None, "n": None, "key": None, "slice": range(SLICES),
+            yield pd.DataFrame({"id": None, "print": None, "n": None, "key": None, "sketch": None, "slice": range(SLICES),
                                 "counts": [zlib.compress(part.tobytes(), 1) for part in np.split(counts, SLICES)]})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.withColumn("print", F.xxhash64("text")).mapInPandas(read, f"id {kind}, print long, n int, key long, slice int, counts binary")
+    return docs.withColumn("print", F.xxhash64("text")).mapInPandas(read, f"id {kind}, print long, n int, key long, sketch array<long>, slice int, counts binary")
 
 
 def _frequency_classes(read: DataFrame) -> np.ndarray:
@@ -305,6 +320,23 @@ def _meet(few: DataFrame, all_rows: DataFrame, percent: int, once: str = "true")
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
 
 
+def _likely_pairs(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose sketches already show too many n-grams that are not common.
+
+    A bit that differs takes at least one n-gram that only one of the sets holds.  So no similar
+    pair is dropped, and hardly any pair that met by chance has its whole sets sent around.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    one = cut_lineage(sketches.join(ends, "key", "left_semi").groupBy("key")
+                      .agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")))
+    x, y = (one.select(F.col("key").alias(end), F.struct("n", "sketch").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    # Similar sets have tables of one size, or one is twice as long and its second half is laid over the first.
+    differing = ("aggregate(sequence(0, least(size(x.sketch), size(y.sketch)) - 1), 0, (n, i) -> n + bit_count(x.sketch[i] ^ y.sketch[i]"
+                 " ^ coalesce(get(x.sketch, i + size(y.sketch)), 0) ^ coalesce(get(y.sketch, i + size(x.sketch)), 0)))")
+    return (pairs.join(x, "a").join(y, "b")
+            .where(f"{differing} <= x.n + y.n - 2 * ceil({percent} * (x.n + y.n) / {100 + percent})").select("a", "b"))
+
+
 def _verify(docs: DataFrame, sets: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough.
 
@@ -335,12 +367,15 @@ def _gram_sets(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
                 part = batch[at:at + 500]
                 yield pd.DataFrame({"key": part["key"].array, "grams": [shingle(t).view(np.int64) for t in part["text"]]})
 
-    chosen = cut_lineage(chosen)
-    few = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
-    found = docs.alias("t").join(few.alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
+    found = docs.alias("t").join(_sent_to_texts(cut_lineage(chosen)).alias("o"), F.expr("t.id <=> o.id and xxhash64(t.text) = o.print"))
     return found.select("key", "text").mapInPandas(gram_sets, "key long, grams array<long>")
 
 
+def _sent_to_texts(chosen: DataFrame) -> DataFrame:
+    """The ids of chosen documents, marked to be sent to the texts in a join where they are few enough."""
+    return F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
+
+
 def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row of each near-duplicate group, with the group's smallest id, columns as they are.
 
@@ -356,7 +391,7 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
     crowded = cut_lineage(texts.join(first, "component").withColumn("kept", kept).where("not kept or copies > 1")
                           .select("_id", "_print", "kept"))
     same = documents[id_col].eqNullSafe(crowded["_id"]) & (F.xxhash64(documents[text_col]) == crowded["_print"])
-    alone = documents.join(crowded, same, "left_anti")
+    alone = documents.join(_sent_to_texts(crowded), same, "left_anti")
     repeated = crowded.where("kept")
     if repeated.isEmpty():
         return alone

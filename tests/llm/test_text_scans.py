@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,38 @@ def test_one_row_of_each_group_stays_where_ids_repeat(spark, prose):
     assert got == sorted([(1, prose[0]), (2, prose[1]), (3, prose[2]), *fours, (5, None), (5, None), (None, prose[4])], key=str)
 
 
+def test_texts_stay_where_they_are_when_few_documents_go(spark, prose):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for ids that are too many for Spark's own choice
+    try:
+        kept = ngram_join.keep_one_per_group(texts(spark, (1, prose[0]), (2, prose[0] + " end"), (3, prose[1])))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in kept.collect()} == {1, 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+
+
+def test_sketches_drop_pairs_met_by_chance_and_no_similar_one(spark):
+    pick = np.random.default_rng(3)
+    sets, pairs = [], []
+    for size in (1, 3, 60, 64, 65, 130, 256, 300, 5000):
+        whole = pick.integers(0, 1 << 64, size, dtype=np.uint64)
+        for kept in (1, 0.9, 0.87, 0.8, 0.75, 0.5, 0):
+            new = pick.integers(0, 1 << 64, size - int(kept * size), dtype=np.uint64)
+            for other in (np.append(whole[:int(kept * size)], new), whole[:int(kept * size)]):
+                if 4 * len(other) >= 3 * size:
+                    pairs.append((len(sets), len(sets) + 1))
+                    sets += [whole, other]
+    table = spark.createDataFrame([(i, len(s), ngram_join._sketch(s).tolist()) for i, s in enumerate(sets)],
+                                  "key long, n int, sketch array<long>")
+    found = {tuple(r) for r in ngram_join._likely_pairs(table, spark.createDataFrame(pairs, "a long, b long"), 75).collect()}
+    common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+    similar = {(a, b) for (a, b), n in common.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)}
+    assert similar <= found < set(pairs)
+    assert not [pair for pair in found if not common[pair]]
+
+
 def test_shingles_do_not_depend_on_slices(monkeypatch):
     text = "Some words  here,\n and Ümlauts 😀 more " * 50
     whole = ngram_join.Shingler(5)(text)
